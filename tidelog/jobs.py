@@ -256,7 +256,12 @@ def event_kind_column_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str):
-    return tables.feed_messages(spark, folder), tables.logger_runs(spark, folder), tables.worlds(spark, folder)
+    """Feed messages, the checked run registry and the worlds table."""
+    return (
+        tables.feed_messages(spark, folder),
+        batches.Registry(tables.logger_runs(spark, folder)),
+        tables.worlds(spark, folder),
+    )
 
 
 def feed_batch_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +363,8 @@ def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     base = new_work_dir(spark, "ingest")
     result = feed.replay_ingest(msgs, runs, worlds)
     logstore.write_log(result.log, f"{base}/log")
-    feed.decode_quarantine(msgs, runs, worlds).write.mode("errorifexists").parquet(f"{base}/quarantine")
+    quarantine = feed.decode_quarantine(msgs, runs, worlds, trip_table=result.trips)
+    quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine").select("message_id", "log_source", "reason")
 
 

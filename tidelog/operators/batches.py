@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.bounded import broadcast_if_small
+from tidelog.operators.bounded import DEFAULT_BROADCAST_ROWS, within_rows
 
 MICROS = 1_000_000
 # Long runs are expanded in chunks of this many batches so one run's calendar
@@ -20,6 +20,26 @@ MICROS = 1_000_000
 CALENDAR_CHUNK = 4096
 
 
+class Registry:
+    """The logger-run registry, deduplicated, with its size checked once.
+
+    Everything keyed by run (trips, per-run bounds) is at most as large as
+    the registry, so one check decides whether such tables are broadcast.
+    """
+
+    def __init__(self, runs: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+        self.table = run_registry(runs)
+        self.small = within_rows(runs, max_broadcast_rows)
+
+    def hint(self, df: DataFrame) -> DataFrame:
+        """Broadcast a per-run table when the registry is proven small."""
+        return F.broadcast(df) if self.small else df
+
+
+def as_registry(runs: "DataFrame | Registry") -> Registry:
+    return runs if isinstance(runs, Registry) else Registry(runs)
+
+
 def run_registry(runs: DataFrame) -> DataFrame:
     """One row per logger run (repeated registry entries are identical copies)."""
     return (
@@ -42,9 +62,10 @@ def _batch_time(k: str = "log_batch_id"):
     return F.timestamp_micros(F.col("_start_us") + F.col(k) * F.col("_batch_us"))
 
 
-def assign_batches(messages: DataFrame, runs: DataFrame, keep_registry: bool = False) -> DataFrame:
+def assign_batches(messages: DataFrame, runs: "DataFrame | Registry", keep_registry: bool = False) -> DataFrame:
     """Messages that fall in a batch, with ``log_batch_id`` (from 1) and ``batch_time``."""
-    registry = broadcast_if_small(run_registry(runs))
+    reg = as_registry(runs)
+    registry = reg.hint(reg.table)
     t_us = F.unix_micros("received_at")
     joined = messages.join(registry, "log_source", "inner").where(
         (t_us >= F.col("_start_us")) & (F.col("_stop_us").isNull() | (t_us < F.col("_stop_us")))
@@ -57,21 +78,22 @@ def assign_batches(messages: DataFrame, runs: DataFrame, keep_registry: bool = F
     return out.drop("host", "started_at", "stopped_at", "batch_seconds", "_start_us", "_stop_us", "_batch_us")
 
 
-def feed_batch_assignment(messages: DataFrame, runs: DataFrame) -> DataFrame:
+def feed_batch_assignment(messages: DataFrame, runs: "DataFrame | Registry") -> DataFrame:
     return assign_batches(messages, runs).select(
         "message_id", "log_source", "log_batch_id", "batch_time", "value"
     )
 
 
-def batch_calendar(messages: DataFrame, runs: DataFrame) -> DataFrame:
+def batch_calendar(messages: DataFrame, runs: "DataFrame | Registry", assigned: DataFrame | None = None) -> DataFrame:
     """Every batch 1..K of every run that has messages, empty ones included.
 
     K is the last batch that starts before ``stopped_at``; a run with no
     recorded stop ends with the batch of its last message. Columns:
     log_source, log_batch_id, batch_time, messages, batch_seconds.
     """
-    registry = run_registry(runs)
-    assigned = assign_batches(messages, runs)
+    reg = as_registry(runs)
+    registry = reg.table
+    assigned = assigned if assigned is not None else assign_batches(messages, reg)
     counts = assigned.groupBy("log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("messages"))
     last_seen = counts.groupBy("log_source").agg(F.max("log_batch_id").alias("_last_k"))
     with_messages = messages.select("log_source").distinct()
@@ -79,7 +101,7 @@ def batch_calendar(messages: DataFrame, runs: DataFrame) -> DataFrame:
     stop_k = F.when(span_us > 0, F.expr("(_stop_us - _start_us + _batch_us - 1) div _batch_us")).otherwise(F.lit(0))
     bounds = (
         registry.join(with_messages, "log_source", "left_semi")
-        .join(last_seen, "log_source", "left")
+        .join(reg.hint(last_seen), "log_source", "left")
         .withColumn(
             "_k",
             F.when(F.col("_stop_us").isNotNull(), stop_k).otherwise(F.coalesce(F.col("_last_k"), F.lit(0))).cast("bigint"),

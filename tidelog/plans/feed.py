@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.envelope import filter_service_events, parse_envelopes, typed_columns
 from tidelog.functions.time import utc_date_of, utc_hour_of
-from tidelog.operators.batches import assign_batches, batch_calendar
-from tidelog.operators.bounded import broadcast_if_small, collect_bounded
+from tidelog.operators.batches import Registry, as_registry, assign_batches, batch_calendar
+from tidelog.operators.bounded import collect_bounded
 from tidelog.operators.health import batch_signals, judge, trips, until_trip, with_streak
 from tidelog.schema import DEFAULT_SPEC, EventSpec
 
@@ -35,9 +35,9 @@ def expected_worlds(worlds: DataFrame | None, spec: EventSpec = DEFAULT_SPEC) ->
     return sorted(int(r.world_id) for r in rows if r.world_id is not None)
 
 
-def batched_envelopes(messages: DataFrame, runs: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
+def batched_envelopes(messages: DataFrame, runs: DataFrame | Registry, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """Envelopes of every message that falls in a batch, with run, batch and batch time."""
-    assigned = assign_batches(messages, runs).select(
+    assigned = assign_batches(messages, as_registry(runs)).select(
         "message_id", "log_source", "log_batch_id", "batch_time", "value"
     )
     return parse_envelopes(assigned, spec)
@@ -45,7 +45,7 @@ def batched_envelopes(messages: DataFrame, runs: DataFrame, spec: EventSpec = DE
 
 def health_table(
     messages: DataFrame,
-    runs: DataFrame,
+    runs: DataFrame | Registry,
     worlds: DataFrame | None = None,
     spec: EventSpec = DEFAULT_SPEC,
     envelopes: DataFrame | None = None,
@@ -55,8 +55,9 @@ def health_table(
     Also carries batch_time, batch_seconds and messages for downstream
     reports. Batches after a trip are still listed here.
     """
-    env = envelopes if envelopes is not None else batched_envelopes(messages, runs, spec)
-    calendar = batch_calendar(messages, runs)
+    reg = as_registry(runs)
+    env = envelopes if envelopes is not None else batched_envelopes(messages, reg, spec)
+    calendar = batch_calendar(messages, reg)
     verdicts = judge(calendar, batch_signals(env, spec), expected_worlds(worlds, spec), spec)
     return with_streak(verdicts)
 
@@ -89,7 +90,7 @@ class ReplayResult:
 
 def replay_ingest(
     messages: DataFrame,
-    runs: DataFrame,
+    runs: DataFrame | Registry,
     worlds: DataFrame | None = None,
     spec: EventSpec = DEFAULT_SPEC,
     keep_ids: bool = False,
@@ -98,13 +99,14 @@ def replay_ingest(
 
     A run logs every batch up to and including its tripping batch (the first
     whose streak reaches the limit); later batches of that run log nothing.
-    The trip table has one row per tripping run, so it is broadcast after a
-    size check.
+    The trip table has at most one row per run, so it is broadcast when the
+    run registry is proven small.
     """
-    env = batched_envelopes(messages, runs, spec)
-    health = health_table(messages, runs, worlds, spec, envelopes=env)
+    reg = as_registry(runs)
+    env = batched_envelopes(messages, reg, spec)
+    health = health_table(messages, reg, worlds, spec, envelopes=env)
     tripped = trips(health, spec)
-    rows = until_trip(log_rows(env, spec, keep_ids=keep_ids), broadcast_if_small(tripped))
+    rows = until_trip(log_rows(env, spec, keep_ids=keep_ids), reg.hint(tripped))
     return ReplayResult(log=rows, health=health, trips=tripped)
 
 
@@ -172,42 +174,47 @@ def heartbeat_messages(messages: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> D
 
 def decode_quarantine(
     messages: DataFrame,
-    runs: DataFrame,
+    runs: DataFrame | Registry,
     worlds: DataFrame | None = None,
     spec: EventSpec = DEFAULT_SPEC,
+    trip_table: DataFrame | None = None,
 ) -> DataFrame:
     """Every message that yields no logged row, with the reason it was dropped.
 
-    Reasons, first match wins: ``no_batch`` (outside every run's batches),
-    ``after_trip`` (its batch comes after the run's trip), ``not_json``,
-    ``no_envelope`` (JSON null, a scalar or an empty array), ``heartbeat``
-    (all envelopes are event heartbeats) and ``other``.
+    A message is logged exactly when it falls in a batch, that batch is not
+    after its run's trip, and it holds at least one service-event envelope.
+    Reasons for the others, first match wins: ``no_batch``, ``after_trip``,
+    ``not_json`` (not complete, valid JSON), ``no_envelope`` (JSON null, a
+    scalar or an empty array), ``heartbeat`` (all envelopes are event
+    heartbeats) and ``other``.
     """
     from tidelog.functions.envelope import is_event_heartbeat, is_service_event
 
-    replay = replay_ingest(messages, runs, worlds, spec, keep_ids=True)
-    logged = replay.log.select("message_id").distinct()
-    assigned = assign_batches(messages, runs).select("message_id", "log_batch_id")
-    trip_table = broadcast_if_small(replay.trips.select("log_source", "trip_batch"))
+    reg = as_registry(runs)
+    if trip_table is None:
+        trip_table = trips(health_table(messages, reg, worlds, spec), spec)
+    assigned = assign_batches(messages, reg).select("message_id", "log_source", "log_batch_id", "value")
     env = parse_envelopes(messages.select("message_id", "value"), spec, raw_payload=True)
     shape = env.groupBy("message_id").agg(
         F.count(F.lit(1)).alias("_envelopes"),
         F.min(is_event_heartbeat()).alias("_all_heartbeats"),
         F.max(is_service_event()).alias("_any_service"),
     )
-    dropped = (
+    judged = (
         messages.select("message_id", "log_source", "value")
-        .join(logged, "message_id", "left_anti")
-        .join(assigned, "message_id", "left")
-        .join(trip_table, "log_source", "left")
+        .join(assigned.select("message_id", "log_batch_id"), "message_id", "left")
+        .join(reg.hint(trip_table.select("log_source", "trip_batch")), "log_source", "left")
         .join(shape, "message_id", "left")
     )
+    in_batch = F.col("log_batch_id").isNotNull()
+    after_trip = F.col("trip_batch").isNotNull() & (F.col("log_batch_id") > F.col("trip_batch"))
+    logged = in_batch & ~after_trip & F.coalesce(F.col("_any_service"), F.lit(False))
     reason = (
-        F.when(F.col("log_batch_id").isNull(), "no_batch")
-        .when(F.col("trip_batch").isNotNull() & (F.col("log_batch_id") > F.col("trip_batch")), "after_trip")
+        F.when(~in_batch, "no_batch")
+        .when(after_trip, "after_trip")
         .when(F.expr("try_parse_json(value)").isNull(), "not_json")
         .when(F.coalesce(F.col("_envelopes"), F.lit(0)) == 0, "no_envelope")
         .when(F.col("_all_heartbeats"), "heartbeat")
         .otherwise("other")
     )
-    return dropped.select("message_id", "log_source", reason.alias("reason"))
+    return judged.where(~logged).select("message_id", "log_source", reason.alias("reason"))
