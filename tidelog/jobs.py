@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.time import date_text_from_epoch, parse_day
+from tidelog.functions.time import date_text_from_epoch, parse_day, utc_date_of, utc_hour_of
 from tidelog.operators import admission, batches, health
 from tidelog.operators.reconcile import REPEATED, per_source_counts, reconcile
 from tidelog.plans import compaction, feed
@@ -376,3 +376,81 @@ def feed_to_compacted_day(spark: SparkSession, folder: str, day: str | dt.date)
     logstore.write_log(feed.replay_ingest(msgs, runs, worlds).log, log_base)
     compaction.compact_day_from_folders(spark, log_base, day, out)
     return compaction.read_compacted(spark, out).select(*EVENT_COLUMNS, REPEATED, "date")
+
+
+# --- streaming ingest ------------------------------------------------------------------------
+
+
+def run_stream_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None):
+    """Run the streaming ingest over the recorded feed of ``folder`` to its end.
+
+    Returns the finished ingest (health and trips) and the log folder.
+    """
+    from tidelog.streaming.ingest import ingest_recorded_feed
+
+    work = new_work_dir(spark, "stream")
+    log_base = f"{work}/log"
+    ingest = ingest_recorded_feed(
+        spark,
+        folder,
+        "feed_messages.parquet",
+        tables.logger_runs(spark, folder),
+        tables.worlds(spark, folder),
+        log_base,
+        work,
+        max_files_per_trigger=max_files_per_trigger,
+    )
+    return ingest, log_base
+
+
+def _stream_log(spark: SparkSession, ingest, log_base: str) -> DataFrame:
+    if not ingest.done_epochs() or not logstore.existing_paths(spark, [log_base]):
+        return spark.createDataFrame([], DEFAULT_SPEC.log_struct())
+    return logstore.read_log(spark, log_base).select(*LOG_COLUMNS)
+
+
+def ingest_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed log written by the streaming ingest of the recorded feed, read back."""
+    ingest, log_base = run_stream_ingest(spark, folder)
+    return _stream_log(spark, ingest, log_base)
+
+
+def stream_health_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Health rows the streaming ingest recorded, up to each run's trip."""
+    ingest, _ = run_stream_ingest(spark, folder)
+    return ingest.health().select(*health.HEALTH_COLUMNS)
+
+
+def stream_circuit_breaker(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the streaming ingest stopped, with the tripping batch and its time."""
+    ingest, _ = run_stream_ingest(spark, folder)
+    return ingest.trips()
+
+
+def log_batch_directories(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch folders the streaming ingest wrote, with rows and data files in each."""
+    ingest, log_base = run_stream_ingest(spark, folder)
+    processed = ingest.health().select(
+        "log_source",
+        "log_batch_id",
+        utc_date_of(F.col("batch_time")).alias("log_date"),
+        utc_hour_of(F.col("batch_time")).alias("log_hour"),
+    )
+    rows = _stream_log(spark, ingest, log_base).groupBy("log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    listed = files.log_batch_folders(spark, log_base)
+    with_path = processed.withColumn(
+        "path", logstore.relative_batch_path(F.col("log_date"), F.col("log_hour"), F.col("log_source"), F.col("log_batch_id"))
+    )
+    return (
+        with_path.join(rows, ["log_source", "log_batch_id"], "left")
+        .join(listed, "path", "left")
+        .select(
+            "log_source",
+            "log_batch_id",
+            "log_date",
+            "log_hour",
+            "path",
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce("files", F.lit(0)).cast("int").alias("files"),
+        )
+    )
