@@ -60,7 +60,7 @@ def ref_boolean(text):
 
 def _cast(spark, texts, dtype):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
-    return [r[0] for r in df.select(cast_text(F.col("s"), dtype)).collect()]
+    return [r[0] for r in df.select(cast_text("s", dtype)).collect()]
 
 
 def test_fixed_cases(spark):

@@ -2,8 +2,8 @@
 
 The feed sends every payload field as text, and some values are dirty. A bad
 value must become null without dropping the row, and the result must not
-depend on the session's ANSI flag, so every cast here is a ``try_cast`` guarded
-by an explicit pattern:
+depend on the session's ANSI flag, so every cast here is a ``try_cast``
+guarded by an explicit pattern:
 
 * int / bigint: ASCII white space around an optional sign, digits and an
   optional fraction; the fraction is truncated toward zero (``'1.9'`` -> 1,
@@ -13,6 +13,9 @@ by an explicit pattern:
   single precision. Other text, such as hex or type suffixes, gives null.
 * boolean: true/t/yes/y/1 and false/f/no/n/0, any case, white space ignored.
 * string: unchanged.
+
+The casts are built as SQL expression text: one expression per column keeps
+the generated code small and the plan cheap to build for wide payloads.
 """
 
 from __future__ import annotations
@@ -21,55 +24,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WS = "[ \\t\\n\\r\\f\\x0B]"
-# An integer written with an optional fraction, e.g. " -12.75 ".
-_DECIMAL_INT = f"^{_WS}*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+){_WS}*$"
-# A float in decimal or exponent notation, or NaN / Infinity.
-_FLOAT_TEXT = (
-    f"^{_WS}*[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|infinity|inf)){_WS}*$"
-)
-_TRUE_WORDS = ("true", "t", "yes", "y", "1")
-_FALSE_WORDS = ("false", "f", "no", "n", "0")
-_WS_CHARS = " \t\n\r\f\x0b"
-
-
-def _strip(text: Column) -> Column:
-    return F.btrim(text, F.lit(_WS_CHARS))
-
-
-def to_integral(text: Column, dtype: T.DataType) -> Column:
-    """Cast text to int or bigint, truncating a fraction toward zero."""
-    name = "int" if isinstance(dtype, T.IntegerType) else "bigint"
-    stripped = _strip(text)
-    # Fast path: plain digits with an optional sign.
-    plain = stripped.try_cast(name)
-    sign = F.regexp_extract(stripped, "^([+-]?)", 1)
-    whole = F.regexp_extract(stripped, "^[+-]?([0-9]*)", 1)
-    truncated = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole))
-    slow = F.when(
-        stripped.contains(".") & text.rlike(_DECIMAL_INT), truncated.try_cast(name)
+# ASCII white space, as a btrim character set (SQL string literal escapes).
+_WS_SQL = "' \\t\\n\\r\\u000C\\u000B'"
+# A number with a fraction, after trimming: "12.75", "-.5", "3.".
+_FRACTION = "'^[+-]?([0-9]+[.][0-9]*|[.][0-9]+)$'"
+# A float in decimal or exponent notation, or NaN / Infinity, after trimming.
+_FLOAT = "'^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|infinity|inf))$'"
+_TRUE_WORDS = "'true', 't', 'yes', 'y', '1'"
+_FALSE_WORDS = "'false', 'f', 'no', 'n', '0'"
+
+
+def _trimmed(text_sql: str) -> str:
+    return f"btrim({text_sql}, {_WS_SQL})"
+
+
+def integral_sql(text_sql: str, type_name: str) -> str:
+    """int/bigint: plain digits cast directly; a fraction is cut off before casting."""
+    t = _trimmed(text_sql)
+    whole = f"regexp_replace({t}, '[.][0-9]*$', '')"
+    return (
+        f"coalesce(try_cast({t} AS {type_name}), "
+        f"CASE WHEN {t} RLIKE {_FRACTION} THEN try_cast("
+        f"CASE WHEN {whole} IN ('', '+', '-') THEN '0' ELSE {whole} END AS {type_name}) END)"
     )
-    plain_ok = F.when(~stripped.contains("."), plain)
-    return F.coalesce(plain_ok, slow)
 
 
-def to_float(text: Column) -> Column:
-    return F.when(text.rlike(_FLOAT_TEXT), _strip(text).try_cast("float"))
+def float_sql(text_sql: str) -> str:
+    t = _trimmed(text_sql)
+    return f"CASE WHEN {t} RLIKE {_FLOAT} THEN try_cast({t} AS float) END"
 
 
-def to_boolean(text: Column) -> Column:
-    word = F.lower(_strip(text))
-    return F.when(word.isin(*_TRUE_WORDS), F.lit(True)).when(word.isin(*_FALSE_WORDS), F.lit(False))
+def boolean_sql(text_sql: str) -> str:
+    w = f"lower({_trimmed(text_sql)})"
+    return f"CASE WHEN {w} IN ({_TRUE_WORDS}) THEN true WHEN {w} IN ({_FALSE_WORDS}) THEN false END"
 
 
-def cast_text(text: Column, dtype: T.DataType) -> Column:
-    """Cast one payload text to ``dtype`` with the lenient rules above."""
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return to_integral(text, dtype)
+def cast_sql(text_sql: str, dtype: T.DataType) -> str:
+    """SQL text casting the text expression ``text_sql`` to ``dtype`` leniently."""
+    if isinstance(dtype, T.IntegerType):
+        return integral_sql(text_sql, "int")
+    if isinstance(dtype, T.LongType):
+        return integral_sql(text_sql, "bigint")
     if isinstance(dtype, T.FloatType):
-        return to_float(text)
+        return float_sql(text_sql)
     if isinstance(dtype, T.BooleanType):
-        return to_boolean(text)
+        return boolean_sql(text_sql)
     if isinstance(dtype, T.StringType):
-        return text
+        return text_sql
     raise TypeError(f"no lenient cast to {dtype}")
+
+
+def cast_text(text_sql: str, dtype: T.DataType) -> Column:
+    """A column casting the text expression ``text_sql`` (SQL, e.g. ``payload.amount``)."""
+    return F.expr(cast_sql(text_sql, dtype))

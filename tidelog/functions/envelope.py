@@ -43,15 +43,20 @@ def parse_envelopes(
     spec: EventSpec = DEFAULT_SPEC,
     value_col: str = "value",
     raw_payload: bool = False,
+    spread_input: bool = True,
 ) -> DataFrame:
     """One row per envelope of each message, with its 0-based ``position``.
 
     Every input column except ``value_col`` is carried along. Messages that
     are not JSON, are a JSON scalar or null, or an empty array, give no row;
-    non-object array elements are skipped.
+    non-object array elements are skipped. With ``spread_input`` a scan with
+    fewer splits than cores is spread over the cores before parsing.
     """
+    from tidelog.operators.layout import spread
+
     keep = [c for c in messages.columns if c != value_col]
-    parsed = messages.select(
+    source = spread(messages) if spread_input else messages
+    parsed = source.select(
         *keep,
         F.posexplode(F.from_json(F.col(value_col), envelope_schema(spec, raw_payload))).alias(
             "position", "envelope"
@@ -84,12 +89,10 @@ def filter_service_events(envelopes: DataFrame) -> DataFrame:
 
 def typed_columns(spec: EventSpec = DEFAULT_SPEC, payload_col: str = "payload") -> list[Column]:
     """The event columns cast from the payload texts; a null payload gives nulls."""
-    return [
-        cast_text(F.col(f"{payload_col}.{name}"), dtype).alias(name) for name, dtype in spec.fields
-    ]
+    return [cast_text(f"{payload_col}.`{name}`", dtype).alias(name) for name, dtype in spec.fields]
 
 
 def payload_world(spec: EventSpec = DEFAULT_SPEC, payload_col: str = "payload") -> Column:
     """The envelope's world id, cast like the typed column; bad values are null."""
     dtype = dict(spec.fields)[spec.shard_column]
-    return cast_text(F.col(f"{payload_col}.{spec.shard_column}"), dtype)
+    return cast_text(f"{payload_col}.`{spec.shard_column}`", dtype)

@@ -34,3 +34,14 @@ def range_partitions(df: DataFrame, columns: Sequence[str], num_partitions: int
 def sort_within(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Order each task ascending, nulls first; no global order."""
     return df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in columns])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing, casts) at least one task per core.
+
+    Only a scan with fewer input splits than cores, such as one small file,
+    is spread by a round-robin repartition; inputs with enough splits are left
+    as they are, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

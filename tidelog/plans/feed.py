@@ -126,7 +126,7 @@ def cast_failures(messages: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFr
     typed = typed_columns(spec)
     aggs = []
     for (name, _), cast in zip(spec.fields, typed):
-        text = F.col(f"payload.{name}")
+        text = F.col("payload").getField(name)
         aggs.append(F.count(text).alias(f"p_{name}"))
         aggs.append(F.count(F.when(text.isNotNull() & cast.isNull(), F.lit(1))).alias(f"f_{name}"))
     totals = env.agg(*aggs)
