@@ -153,23 +153,45 @@ def payload_schema_drift(messages: DataFrame, spec: EventSpec = DEFAULT_SPEC) ->
 
 def message_mix(messages: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """Envelopes per run, UTC arrival day, type and service."""
-    env = parse_envelopes(messages.select("log_source", "received_at", "value"), spec, raw_payload=True)
+    env = parse_envelopes(messages.select("log_source", "received_at", "value"), spec)
     return env.groupBy("log_source", utc_date_of(F.col("received_at")).alias("day"), "type", "service").agg(
         F.count(F.lit(1)).alias("envelopes")
     )
 
 
+def message_shape(value_col: str = "value", spec: EventSpec = DEFAULT_SPEC) -> dict[str, F.Column]:
+    """Per-message facts about its envelopes, computed on the parsed array in place.
+
+    ``envelopes``: number of object envelopes; ``all_heartbeats``: every one is
+    an event heartbeat; ``any_heartbeat`` / ``any_service``: at least one
+    event heartbeat / service event. No explode or regrouping is needed, so
+    these cost no shuffle.
+    """
+    from tidelog.functions.envelope import EVENT_SERVICE, HEARTBEAT, SERVICE_MESSAGE, envelope_schema
+
+    arr = F.filter(F.from_json(F.col(value_col), envelope_schema(spec)), lambda e: e.isNotNull())
+    arr = F.coalesce(arr, F.array().cast(envelope_schema(spec)))
+
+    def heartbeat(e):
+        return F.coalesce((e["type"] == HEARTBEAT) & (e["service"] == EVENT_SERVICE), F.lit(False))
+
+    def service(e):
+        return F.coalesce((e["type"] == SERVICE_MESSAGE) & (e["service"] == EVENT_SERVICE), F.lit(False))
+
+    return {
+        "envelopes": F.size(arr),
+        "all_heartbeats": F.forall(arr, heartbeat),
+        "any_heartbeat": F.exists(arr, heartbeat),
+        "any_service": F.exists(arr, service),
+    }
+
+
 def heartbeat_messages(messages: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """Messages with at least one event-service heartbeat envelope."""
-    from tidelog.functions.envelope import is_event_heartbeat
+    from tidelog.operators.layout import spread
 
-    env = parse_envelopes(messages.select("message_id", "log_source", "received_at", "value"), spec, raw_payload=True)
-    return (
-        env.groupBy("message_id", "log_source", "received_at")
-        .agg(F.max(is_event_heartbeat()).alias("_hb"))
-        .where(F.col("_hb"))
-        .drop("_hb")
-    )
+    shape = message_shape(spec=spec)
+    return spread(messages).where(shape["any_heartbeat"]).select("message_id", "log_source", "received_at")
 
 
 def decode_quarantine(
@@ -186,35 +208,34 @@ def decode_quarantine(
     Reasons for the others, first match wins: ``no_batch``, ``after_trip``,
     ``not_json`` (not complete, valid JSON), ``no_envelope`` (JSON null, a
     scalar or an empty array), ``heartbeat`` (all envelopes are event
-    heartbeats) and ``other``.
+    heartbeats) and ``other``. Everything is decided row by row; the only
+    join is with the per-run registry and trip table, broadcast when the
+    registry is proven small.
     """
-    from tidelog.functions.envelope import is_event_heartbeat, is_service_event
+    from tidelog.operators.layout import spread
 
     reg = as_registry(runs)
     if trip_table is None:
         trip_table = trips(health_table(messages, reg, worlds, spec), spec)
-    assigned = assign_batches(messages, reg).select("message_id", "log_source", "log_batch_id", "value")
-    env = parse_envelopes(messages.select("message_id", "value"), spec, raw_payload=True)
-    shape = env.groupBy("message_id").agg(
-        F.count(F.lit(1)).alias("_envelopes"),
-        F.min(is_event_heartbeat()).alias("_all_heartbeats"),
-        F.max(is_service_event()).alias("_any_service"),
-    )
+    per_run = reg.table.join(trip_table.select("log_source", "trip_batch"), "log_source", "left")
+    t_us = F.unix_micros("received_at")
+    in_window = (t_us >= F.col("_start_us")) & (F.col("_stop_us").isNull() | (t_us < F.col("_stop_us")))
+    batch = F.when(F.col("_start_us").isNotNull() & in_window, F.expr("(unix_micros(received_at) - _start_us) div _batch_us") + 1)
+    shape = message_shape(spec=spec)
     judged = (
-        messages.select("message_id", "log_source", "value")
-        .join(assigned.select("message_id", "log_batch_id"), "message_id", "left")
-        .join(reg.hint(trip_table.select("log_source", "trip_batch")), "log_source", "left")
-        .join(shape, "message_id", "left")
+        spread(messages.select("message_id", "log_source", "received_at", "value"))
+        .join(reg.hint(per_run), "log_source", "left")
+        .select("message_id", "log_source", "value", "trip_batch", batch.alias("log_batch_id"))
     )
     in_batch = F.col("log_batch_id").isNotNull()
     after_trip = F.col("trip_batch").isNotNull() & (F.col("log_batch_id") > F.col("trip_batch"))
-    logged = in_batch & ~after_trip & F.coalesce(F.col("_any_service"), F.lit(False))
+    logged = in_batch & ~after_trip & shape["any_service"]
     reason = (
         F.when(~in_batch, "no_batch")
         .when(after_trip, "after_trip")
         .when(F.expr("try_parse_json(value)").isNull(), "not_json")
-        .when(F.coalesce(F.col("_envelopes"), F.lit(0)) == 0, "no_envelope")
-        .when(F.col("_all_heartbeats"), "heartbeat")
+        .when(shape["envelopes"] == 0, "no_envelope")
+        .when(shape["all_heartbeats"], "heartbeat")
         .otherwise("other")
     )
     return judged.where(~logged).select("message_id", "log_source", reason.alias("reason"))
