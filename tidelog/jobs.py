@@ -438,12 +438,13 @@ def log_batch_directories(spark: SparkSession, folder: str) -> DataFrame:
     )
     rows = _stream_log(spark, ingest, log_base).groupBy("log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("rows"))
     listed = files.log_batch_folders(spark, log_base)
-    with_path = processed.withColumn(
-        "path", logstore.relative_batch_path(F.col("log_date"), F.col("log_hour"), F.col("log_source"), F.col("log_batch_id"))
+    lineage = [F.col("log_date"), F.col("log_hour"), F.col("log_source"), F.col("log_batch_id")]
+    with_path = processed.withColumn("path", logstore.relative_batch_path(*lineage)).withColumn(
+        "_stored", logstore.relative_batch_path(*lineage, escaped=True)
     )
     return (
         with_path.join(rows, ["log_source", "log_batch_id"], "left")
-        .join(listed, "path", "left")
+        .join(listed.withColumnRenamed("path", "_stored"), "_stored", "left")
         .select(
             "log_source",
             "log_batch_id",
