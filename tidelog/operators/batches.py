@@ -62,17 +62,28 @@ def _batch_time(k: str = "log_batch_id"):
     return F.timestamp_micros(F.col("_start_us") + F.col(k) * F.col("_batch_us"))
 
 
-def assign_batches(messages: DataFrame, runs: "DataFrame | Registry", keep_registry: bool = False) -> DataFrame:
-    """Messages that fall in a batch, with ``log_batch_id`` (from 1) and ``batch_time``."""
+def message_batches(messages: DataFrame, runs: "DataFrame | Registry") -> DataFrame:
+    """Messages of registered runs with their ``log_batch_id``, null when outside the run's batches.
+
+    Keeps the registry columns (``_start_us``, ``_stop_us``, ``_batch_us``,
+    ``batch_seconds``) for later batch arithmetic.
+    """
     reg = as_registry(runs)
-    registry = reg.hint(reg.table)
     t_us = F.unix_micros("received_at")
-    joined = messages.join(registry, "log_source", "inner").where(
-        (t_us >= F.col("_start_us")) & (F.col("_stop_us").isNull() | (t_us < F.col("_stop_us")))
+    in_run = (t_us >= F.col("_start_us")) & (F.col("_stop_us").isNull() | (t_us < F.col("_stop_us")))
+    batch = F.expr("(unix_micros(received_at) - _start_us) div _batch_us").cast("bigint") + 1
+    return messages.join(reg.hint(reg.table), "log_source", "inner").withColumn(
+        "log_batch_id", F.when(in_run, batch)
+    )
+
+
+def assign_batches(messages: DataFrame, runs: "DataFrame | Registry", keep_registry: bool = False) -> DataFrame:
+    """Messages that fall in a batch, with ``log_batch_id`` (from 1) and ``batch_time``."""
+    out = (
+        message_batches(messages, runs)
+        .where(F.col("log_batch_id").isNotNull())
+        .withColumn("batch_time", _batch_time())
     )
-    out = joined.withColumn(
-        "log_batch_id", F.expr("(unix_micros(received_at) - _start_us) div _batch_us").cast("bigint") + 1
-    ).withColumn("batch_time", _batch_time())
     if keep_registry:
         return out
     return out.drop("host", "started_at", "stopped_at", "batch_seconds", "_start_us", "_stop_us", "_batch_us")
@@ -84,19 +95,31 @@ def feed_batch_assignment(messages: DataFrame, runs: "DataFrame | Registry") ->
     )
 
 
-def batch_calendar(messages: DataFrame, runs: "DataFrame | Registry", assigned: DataFrame | None = None) -> DataFrame:
+def batch_counts(messages: DataFrame, runs: "DataFrame | Registry") -> DataFrame:
+    """Messages per (log_source, log_batch_id); a null batch holds a run's messages outside its batches."""
+    return (
+        message_batches(messages.select("log_source", "received_at"), runs)
+        .groupBy("log_source", "log_batch_id")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
+def batch_calendar(messages: DataFrame, runs: "DataFrame | Registry", facts: DataFrame | None = None) -> DataFrame:
     """Every batch 1..K of every run that has messages, empty ones included.
 
     K is the last batch that starts before ``stopped_at``; a run with no
-    recorded stop ends with the batch of its last message. Columns:
-    log_source, log_batch_id, batch_time, messages, batch_seconds.
+    recorded stop ends with the batch of its last message. ``facts`` is a
+    per-(run, batch) table with a ``messages`` column, as from
+    :func:`batch_counts`, so the feed is scanned once; any other columns in it
+    are carried to the calendar rows. Columns: log_source, log_batch_id,
+    batch_time, messages, batch_seconds, plus the carried ones.
     """
     reg = as_registry(runs)
     registry = reg.table
-    assigned = assigned if assigned is not None else assign_batches(messages, reg)
-    counts = assigned.groupBy("log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("messages"))
+    facts = facts if facts is not None else batch_counts(messages, reg)
+    counts = facts.where(F.col("log_batch_id").isNotNull())
     last_seen = counts.groupBy("log_source").agg(F.max("log_batch_id").alias("_last_k"))
-    with_messages = messages.select("log_source").distinct()
+    with_messages = facts.select("log_source").distinct()
     span_us = F.col("_stop_us") - F.col("_start_us")
     stop_k = F.when(span_us > 0, F.expr("(_stop_us - _start_us + _batch_us - 1) div _batch_us")).otherwise(F.lit(0))
     bounds = (
@@ -120,6 +143,7 @@ def batch_calendar(messages: DataFrame, runs: "DataFrame | Registry", assigned:
             )
         ),
     )
+    carried = [c for c in counts.columns if c not in ("log_source", "log_batch_id", "messages")]
     return (
         batches.join(counts, ["log_source", "log_batch_id"], "left")
         .select(
@@ -128,5 +152,6 @@ def batch_calendar(messages: DataFrame, runs: "DataFrame | Registry", assigned:
             _batch_time().alias("batch_time"),
             F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"),
             "batch_seconds",
+            *carried,
         )
     )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.envelope import filter_service_events, parse_envelopes, typed_columns
 from tidelog.functions.time import utc_date_of, utc_hour_of
-from tidelog.operators.batches import Registry, as_registry, assign_batches, batch_calendar
+from tidelog.functions.casts import cast_sql
+from tidelog.operators.batches import Registry, as_registry, assign_batches, batch_calendar, message_batches
 from tidelog.operators.bounded import collect_bounded
 from tidelog.operators.health import batch_signals, judge, trips, until_trip, with_streak
 from tidelog.schema import DEFAULT_SPEC, EventSpec
@@ -43,22 +44,68 @@ def batched_envelopes(messages: DataFrame, runs: DataFrame | Registry, spec: Eve
     return parse_envelopes(assigned, spec)
 
 
+def batch_facts(messages: DataFrame, runs: DataFrame | Registry, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
+    """One pass over the feed: per (log_source, log_batch_id), messages, heartbeat and worlds seen.
+
+    Each message is parsed once and reduced in place to its heartbeat flag
+    and its distinct world ids; the worlds are then exploded so every message
+    still counts once (its first world, or its only row when it has none).
+    A single grouping, combined map-side, gives the per-batch facts; the
+    batch is null for a run's messages outside its batches.
+    """
+    from tidelog.functions.envelope import EVENT_SERVICE, HEARTBEAT, envelope_schema
+    from tidelog.operators.layout import spread
+
+    dtype = dict(spec.fields)[spec.shard_column]
+    world = cast_sql(f"e.payload.`{spec.shard_column}`", dtype)
+    per_message = (
+        message_batches(spread(messages.select("log_source", "received_at", "value")), runs)
+        .select(
+            "log_source",
+            "log_batch_id",
+            F.coalesce(
+                F.filter(F.from_json("value", envelope_schema(spec)), lambda e: e.isNotNull()),
+                F.array().cast(envelope_schema(spec)),
+            ).alias("_envs"),
+        )
+        .selectExpr(
+            "log_source",
+            "log_batch_id",
+            f"exists(_envs, e -> coalesce(e.type = '{HEARTBEAT}' AND e.service = '{EVENT_SERVICE}', false)) AS _hb",
+            f"array_distinct(filter(transform(_envs, e -> {world}), w -> w IS NOT NULL)) AS _worlds",
+        )
+    )
+    exploded = per_message.select(
+        "log_source", "log_batch_id", "_hb", F.posexplode_outer("_worlds").alias("_pos", "_world")
+    )
+    return exploded.groupBy("log_source", "log_batch_id").agg(
+        F.count(F.when(F.col("_pos").isNull() | (F.col("_pos") == 0), F.lit(1))).alias("messages"),
+        F.max("_hb").alias("has_heartbeat"),
+        F.array_sort(F.collect_set("_world")).alias("seen_worlds"),
+    )
+
+
 def health_table(
     messages: DataFrame,
     runs: DataFrame | Registry,
     worlds: DataFrame | None = None,
     spec: EventSpec = DEFAULT_SPEC,
-    envelopes: DataFrame | None = None,
 ) -> DataFrame:
     """Per calendar batch: no_heartbeat, worlds, missing, is_bad and streak.
 
     Also carries batch_time, batch_seconds and messages for downstream
-    reports. Batches after a trip are still listed here.
+    reports. Batches after a trip are still listed here. The feed is read
+    once (:func:`batch_facts`) and the small per-batch result is checkpointed
+    in the shared checkpoint folder, so its several consumers never re-read
+    or re-parse the feed.
     """
+    from tidelog.session import cut_lineage
+
     reg = as_registry(runs)
-    env = envelopes if envelopes is not None else batched_envelopes(messages, reg, spec)
-    calendar = batch_calendar(messages, reg)
-    verdicts = judge(calendar, batch_signals(env, spec), expected_worlds(worlds, spec), spec)
+    facts = cut_lineage(batch_facts(messages, reg, spec))
+    calendar = batch_calendar(messages, reg, facts=facts)
+    signals = calendar.select("log_source", "log_batch_id", "has_heartbeat", "seen_worlds")
+    verdicts = judge(calendar.drop("has_heartbeat", "seen_worlds"), signals, expected_worlds(worlds, spec), spec)
     return with_streak(verdicts)
 
 
@@ -103,10 +150,9 @@ def replay_ingest(
     run registry is proven small.
     """
     reg = as_registry(runs)
-    env = batched_envelopes(messages, reg, spec)
-    health = health_table(messages, reg, worlds, spec, envelopes=env)
+    health = health_table(messages, reg, worlds, spec)
     tripped = trips(health, spec)
-    rows = until_trip(log_rows(env, spec, keep_ids=keep_ids), reg.hint(tripped))
+    rows = until_trip(log_rows(batched_envelopes(messages, reg, spec), spec, keep_ids=keep_ids), reg.hint(tripped))
     return ReplayResult(log=rows, health=health, trips=tripped)
 
 
