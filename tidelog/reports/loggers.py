@@ -9,6 +9,7 @@ from tidelog.functions.time import date_from_epoch, epoch_day
 from tidelog.operators.admission import admitted, late_event_admission
 from tidelog.operators.reconcile import REPEATED
 from tidelog.schema import DEFAULT_SPEC, EventSpec
+from tidelog.session import cut_lineage
 
 
 def logger_coverage(log: DataFrame, reconciled: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
@@ -76,17 +77,20 @@ def grace_rule_losses(log: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFra
 def suspect_replayed_batches(log: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """Batches sharing rows with the run's previous batch (multiset intersection).
 
-    Each (run, batch, value) count is emitted twice: once for its own batch
-    and once, as the "previous" count, for the next batch. One grouping then
-    meets both sides, so no join on nullable event columns is needed.
+    Each (run, batch, value) count is emitted twice from one pass: once for
+    its own batch and once, as the "previous" count, for the next batch. One
+    grouping then meets both sides, so no join on nullable event columns is
+    needed and the counts are computed once.
     """
     counts = log.groupBy(*spec.columns, "log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    own = counts.select(*spec.columns, "log_source", "log_batch_id", F.col("_n").alias("_cur"), F.lit(0).cast("bigint").alias("_prev"))
-    prev = counts.select(
-        *spec.columns, "log_source", (F.col("log_batch_id") + 1).alias("log_batch_id"), F.lit(0).cast("bigint").alias("_cur"), F.col("_n").alias("_prev")
+    zero = F.lit(0).cast("bigint")
+    roles = F.array(
+        F.struct(F.col("log_batch_id").alias("k"), F.col("_n").alias("cur"), zero.alias("prev")),
+        F.struct((F.col("log_batch_id") + 1).alias("k"), zero.alias("cur"), F.col("_n").alias("prev")),
     )
-    met = own.unionByName(prev).groupBy(*spec.columns, "log_source", "log_batch_id").agg(
-        F.sum("_cur").alias("_cur"), F.sum("_prev").alias("_prev")
+    both = counts.select(*spec.columns, "log_source", F.inline(roles))
+    met = both.groupBy(*spec.columns, "log_source", F.col("k").alias("log_batch_id")).agg(
+        F.sum("cur").alias("_cur"), F.sum("prev").alias("_prev")
     )
     per_batch = met.where(F.col("_cur") > 0).groupBy("log_source", "log_batch_id").agg(
         F.sum("_cur").cast("bigint").alias("rows"), F.sum(F.least("_cur", "_prev")).cast("bigint").alias("overlap")
@@ -109,7 +113,9 @@ def logger_pair_overlap(log: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataF
         .groupBy("date", *spec.columns)
         .agg(F.array_sort(F.collect_list("log_source")).alias("_runs"))
     )
-    signatures = per_value.groupBy("date", "_runs").agg(F.count(F.lit(1)).alias("_values"))
+    # The (day, run set) table is small and feeds two consumers: checkpoint it
+    # so the per-value grouping over the log runs once.
+    signatures = cut_lineage(per_value.groupBy("date", "_runs").agg(F.count(F.lit(1)).alias("_values")))
     per_run = (
         signatures.select("date", "_values", F.explode("_runs").alias("log_source"))
         .groupBy("date", "log_source")
@@ -166,8 +172,8 @@ def logger_run_summary(runs: DataFrame, log: DataFrame, messages: DataFrame) ->
     per_feed = messages.groupBy("log_source").agg(F.count(F.lit(1)).alias("messages"))
     ids = (
         registry.select("log_source")
-        .union(log.select("log_source"))
-        .union(messages.select("log_source"))
+        .union(per_log.select("log_source"))
+        .union(per_feed.select("log_source"))
         .distinct()
     )
     return (
