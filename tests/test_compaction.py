@@ -95,3 +95,30 @@ def test_dedupe_keeps_largest_copy(spark):
     deduped = compaction.dedupe_history(hist)
     keys = [c for c in hist.columns if c not in ("_repeated", "date")]
     assert deduped.count() == hist.select(*keys).distinct().count()
+
+
+def test_range_layout_gives_the_same_rows_in_sorted_balanced_files(spark):
+    log = tables.event_log(spark, data_dir("sf0.01"))
+    clustered = compaction.compacted_days(log, [DAY], layout="cluster")
+    ranged = compaction.compacted_days(log, [DAY], layout="range", num_partitions=8)
+    assert spark_rows(ranged) == spark_rows(clustered)
+    out = new_work_dir(spark, "test-range")
+    compaction.write_compacted(ranged, out)
+    assert all(r.out_of_order == 0 for r in files.file_order(spark, out).collect())
+    sizes = [r["count"] for r in ranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 0.5 * sum(sizes)
+
+
+def test_compact_day_from_folders_reads_only_the_day(spark):
+    from tidelog.sources import logstore
+
+    log = tables.event_log(spark, data_dir("sf0.01"))
+    base = new_work_dir(spark, "test-folders-log")
+    logstore.write_log(log, base)
+    out = new_work_dir(spark, "test-folders-out")
+    compaction.compact_day_from_folders(spark, base, DAY, out)
+    from_folders = compaction.read_compacted(spark, out)
+    from_table = compaction.compacted_days(log, [DAY], layout=None)
+    assert spark_rows(from_folders, list(from_table.columns)) == spark_rows(from_table)
+    with pytest.raises(compaction.MissingLogData):
+        compaction.compact_day_from_folders(spark, base, dt.date(2026, 3, 5), new_work_dir(spark, "test-folders-missing"))
