@@ -48,9 +48,3 @@ def utc_date_of(ts: Column) -> Column:
 def utc_hour_of(ts: Column) -> Column:
     """UTC hour (0-23) of a timestamp, independent of the session zone."""
     return F.floor(F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
-
-
-def utc_hour_start(ts: Column) -> Column:
-    """The timestamp rounded down to its whole UTC hour."""
-    us = F.unix_micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))

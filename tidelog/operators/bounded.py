@@ -8,7 +8,6 @@ shuffle join, or the job stops with a clear error.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Registries such as logger runs or worlds stay far below this many rows.
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -19,11 +18,6 @@ def within_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` when it is proven small; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if within_rows(df, max_rows) else df
-
-
 def collect_bounded(df: DataFrame, max_rows: int) -> list:
     """Collect a small result to the driver, refusing anything above ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.time import parse_day
-from tidelog.operators.admission import ONE_DAY, admitted, day_rows, grace_partitions
+from tidelog.operators.admission import ONE_DAY, admitted, day_rows
 from tidelog.operators.bounded import collect_bounded
 from tidelog.operators.reconcile import REPEATED, reconcile_by_day
 from tidelog.schema import DEFAULT_SPEC, EventSpec

@@ -10,7 +10,6 @@ produces exactly the same rows batch by batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from tidelog.functions.time import utc_date_of, utc_hour_of
 from tidelog.functions.casts import cast_sql
 from tidelog.operators.batches import Registry, as_registry, assign_batches, batch_calendar, message_batches
 from tidelog.operators.bounded import collect_bounded
-from tidelog.operators.health import batch_signals, judge, trips, until_trip, with_streak
+from tidelog.operators.health import judge, trips, until_trip, with_streak
 from tidelog.schema import DEFAULT_SPEC, EventSpec
 
 # A worlds table is a short list of game shards.
