@@ -32,17 +32,21 @@ def builder(app_name: str = "tidelog", master: str | None = None) -> SparkSessio
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job output and checkpoints.
 
-    Raises when it is unset: a cluster job must not fall back to a
-    machine-local folder.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a folder inside the session's warehouse, which a cluster also
+    shares. Never a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
+        root = f"{warehouse.rstrip('/')}/_tidelog_checkpoints"
     return root.rstrip("/")
 
 
@@ -58,7 +62,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor loss; the data is written to shared storage, not kept on one
     machine.
     """
-    checkpoint_root(df.sparkSession)
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
