@@ -455,3 +455,13 @@ def log_batch_directories(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce("files", F.lit(0)).cast("int").alias("files"),
         )
     )
+
+
+def feed_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and event day: quantiles of the delay between event time and arrival at the logger."""
+    msgs = tables.feed_messages(spark, folder)
+    env = feed.parse_envelopes(msgs.select("log_source", "received_at", "value"))
+    events = feed.filter_service_events(env).select(
+        "log_source", "received_at", feed.cast_text("payload.`timestamp`", dict(DEFAULT_SPEC.fields)["timestamp"]).alias("timestamp")
+    )
+    return feed_reports.arrival_delay(events)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.envelope import filter_service_events, parse_envelopes, typed_columns
 from tidelog.functions.time import utc_date_of, utc_hour_of
-from tidelog.functions.casts import cast_sql
+from tidelog.functions.casts import cast_sql, cast_text
 from tidelog.operators.batches import Registry, as_registry, assign_batches, batch_calendar, message_batches
 from tidelog.operators.bounded import collect_bounded
 from tidelog.operators.health import judge, trips, until_trip, with_streak

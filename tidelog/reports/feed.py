@@ -39,3 +39,43 @@ def heartbeat_gaps(heartbeats: DataFrame) -> DataFrame:
         F.timestamp_micros(F.max("_last")).alias("last_heartbeat"),
         (F.greatest(F.max("_inner_gap"), F.max("_cross_gap")) / F.lit(1_000_000.0)).alias("max_gap_seconds"),
     )
+
+
+# Quantiles reported for the delay between an event and its arrival.
+DELAY_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def arrival_delay(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per logger run and UTC event day: how long events took to reach the logger.
+
+    ``events`` holds ``log_source``, ``received_at`` and the event time
+    ``timestamp`` (epoch seconds) of each service event. The delay is
+    ``received_at - timestamp`` in seconds (negative when the event's clock is
+    ahead). Quantiles use ``percentile_approx``, whose sketches merge
+    map-side, so a run holding most events costs no more than any other.
+    """
+    delay = (F.unix_micros("received_at") / F.lit(1_000_000.0)) - F.col("timestamp").cast("double")
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
+    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES), accuracy)
+    return (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy("log_source", day.alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.min(delay).alias("min_delay_seconds"),
+            quantiles.alias("_q"),
+            F.max(delay).alias("max_delay_seconds"),
+            F.count(F.when(delay > 3600, F.lit(1))).alias("over_one_hour"),
+        )
+        .select(
+            "log_source",
+            "date",
+            "events",
+            "min_delay_seconds",
+            F.col("_q")[0].alias("p50_delay_seconds"),
+            F.col("_q")[1].alias("p90_delay_seconds"),
+            F.col("_q")[2].alias("p99_delay_seconds"),
+            "max_delay_seconds",
+            "over_one_hour",
+        )
+    )
