@@ -7,7 +7,7 @@
 
 ``compact`` reads only the folders of the requested days (each day plus hour
 00 of the next), compacts all of them in one job and replaces only the
-partitions it writes (``--append`` keeps the old append-only behaviour).
+partitions it writes (``--append`` only adds files, keeping what was there).
 ``stream`` runs the streaming ingest over Parquet files landing in a folder;
 ``--live`` cuts batches by the wall clock and stops once every run's feed has
 died.

@@ -5,7 +5,7 @@ reconciled count, under ``world_id=<n>/date=YYYY-MM-DD`` folders, gzip
 Parquet, each file sorted by world, date, character and event time. A day D
 is built from the rows logged on D or in hour 00 of D+1 whose event time
 falls in D. Rewriting a day replaces only the partitions it fills, so a
-rerun changes nothing; append mode reproduces the older append-only job.
+rerun changes nothing; append mode only adds files and keeps whatever the table held.
 """
 
 from __future__ import annotations
