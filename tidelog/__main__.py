@@ -21,30 +21,27 @@ import sys
 
 from tidelog import session
 from tidelog.plans import compaction
-from tidelog.sources import logstore
-
-MAX_DAYS = compaction.MAX_REQUESTED_DAYS
 
 
 def _compact(args: argparse.Namespace) -> int:
     spark = session.builder("tidelog-compact").getOrCreate()
-    days = sorted({dt.date.fromisoformat(d) for d in args.day}) or [dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)]
-    if len(days) > MAX_DAYS:
-        raise SystemExit(f"at most {MAX_DAYS} days per run")
-    wanted = [p for d in days for p in logstore.grace_paths(args.log, d)]
-    found = set(logstore.existing_paths(spark, wanted))
-    ready = [d for d in days if all(p in found for p in logstore.grace_paths(args.log, d))]
-    skipped = sorted(set(days) - set(ready))
-    if skipped and not args.accept_missing:
-        raise SystemExit(f"no complete log for {', '.join(map(str, skipped))}; rerun later or pass --accept-missing")
-    paths = [p for d in days for p in logstore.grace_paths(args.log, d) if p in found]
-    if not paths:
+    days = args.day or [dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)]
+    try:
+        report = compaction.compact_days_from_folders(
+            spark,
+            args.log,
+            days,
+            args.out,
+            mode="append" if args.append else "overwrite",
+            accept_missing=args.accept_missing,
+            layout=args.layout,
+        )
+    except compaction.MissingLogData as err:
+        raise SystemExit(f"{err}; rerun later or pass --accept-missing") from err
+    if not report.days:
         print("nothing to compact")
-        return 0
-    log = logstore.read_log(spark, args.log, paths)
-    rows = compaction.compacted_days(log, days if args.accept_missing else ready, layout=args.layout)
-    compaction.write_compacted(rows, args.out, mode="append" if args.append else "overwrite")
-    print(f"compacted {', '.join(map(str, ready if not args.accept_missing else days))} into {args.out}")
+    else:
+        print(f"compacted {', '.join(map(str, report.days))} into {args.out}")
     return 0
 
 

@@ -180,6 +180,41 @@ def compact_day_from_folders(
     return CompactionReport(days=[d], output=out)
 
 
+def compact_days_from_folders(
+    spark: SparkSession,
+    log_base: str,
+    days: Sequence[dt.date | str],
+    out: str,
+    mode: str = "overwrite",
+    accept_missing: bool = False,
+    fmt: str = AVRO,
+    spec: EventSpec = DEFAULT_SPEC,
+    layout: str = "cluster",
+) -> CompactionReport:
+    """Compact several event days in one job, listing only their folders.
+
+    Each day needs its own folder and hour 00 of the next day. Without
+    ``accept_missing`` any incomplete day stops the run before anything is
+    written; with it, the folders that exist are used.
+    """
+    wanted_days = sorted({parse_day(d) for d in days})
+    if len(wanted_days) > MAX_REQUESTED_DAYS:
+        raise ValueError(f"at most {MAX_REQUESTED_DAYS} days per run")
+    by_day = {d: grace_paths(log_base, d) for d in wanted_days}
+    found = set(existing_paths(spark, [p for ps in by_day.values() for p in ps]))
+    ready = [d for d, ps in by_day.items() if all(p in found for p in ps)]
+    incomplete = [d for d in wanted_days if d not in ready]
+    if incomplete and not accept_missing:
+        raise MissingLogData(f"no complete log for {', '.join(map(str, incomplete))}")
+    chosen = wanted_days if accept_missing else ready
+    paths = [p for d in chosen for p in by_day[d] if p in found]
+    if not paths:
+        return CompactionReport(days=[], skipped_days=wanted_days, output=out)
+    log = read_log(spark, log_base, paths, fmt, spec)
+    write_compacted(compacted_days(log, chosen, spec, layout=layout), out, mode, spec)
+    return CompactionReport(days=chosen, skipped_days=[d for d in wanted_days if d not in chosen], output=out)
+
+
 # A requested day must be exactly yyyy-MM-dd: four-digit year, two-digit month and day.
 _ISO_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
