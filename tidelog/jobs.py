@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.functions.casts import cast_text
+from tidelog.functions.envelope import filter_service_events, parse_envelopes
 from tidelog.functions.time import date_text_from_epoch, parse_day, utc_date_of, utc_hour_of
 from tidelog.operators import admission, batches, health
 from tidelog.operators.reconcile import REPEATED, per_source_counts, reconcile
@@ -460,8 +462,9 @@ def log_batch_directories(spark: SparkSession, folder: str) -> DataFrame:
 def feed_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and event day: quantiles of the delay between event time and arrival at the logger."""
     msgs = tables.feed_messages(spark, folder)
-    env = feed.parse_envelopes(msgs.select("log_source", "received_at", "value"))
-    events = feed.filter_service_events(env).select(
-        "log_source", "received_at", feed.cast_text("payload.`timestamp`", dict(DEFAULT_SPEC.fields)["timestamp"]).alias("timestamp")
+    env = parse_envelopes(msgs.select("log_source", "received_at", "value"))
+    time_type = dict(DEFAULT_SPEC.fields)[DEFAULT_SPEC.time_column]
+    events = filter_service_events(env).select(
+        "log_source", "received_at", cast_text(f"payload.`{DEFAULT_SPEC.time_column}`", time_type).alias("timestamp")
     )
     return feed_reports.arrival_delay(events)
