@@ -121,3 +121,14 @@ def test_compact_day_from_folders_reads_only_the_day(spark):
     assert spark_rows(from_folders, list(from_table.columns)) == spark_rows(from_table)
     with pytest.raises(compaction.MissingLogData):
         compaction.compact_day_from_folders(spark, base, dt.date(2026, 3, 5), new_work_dir(spark, "test-folders-missing"))
+
+
+def test_balanced_cluster_layout_keeps_one_sorted_file_per_partition(spark):
+    log = tables.event_log(spark, data_dir("sf0.01"))
+    clustered = compaction.compacted_days(log, None, layout="cluster")
+    balanced = compaction.compacted_days(log, None, layout="cluster-balanced")
+    assert spark_rows(balanced) == spark_rows(clustered)
+    out = new_work_dir(spark, "test-balanced")
+    compaction.write_compacted(balanced, out)
+    assert all(r.files == 1 for r in files.partition_layout(spark, out).collect())
+    assert all(r.out_of_order == 0 for r in files.file_order(spark, out).collect())

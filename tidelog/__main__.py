@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--day", action="append", default=[], help="event day yyyy-MM-dd; repeatable; default yesterday (UTC)")
     c.add_argument("--append", action="store_true", help="append instead of replacing the written partitions")
     c.add_argument("--accept-missing", action="store_true", help="compact days whose log or grace hour is incomplete")
-    c.add_argument("--layout", choices=("cluster", "range"), default="cluster")
+    c.add_argument("--layout", choices=("cluster", "cluster-balanced", "range"), default="cluster")
     c.set_defaults(func=_compact)
     s = sub.add_parser("stream", help="ingest feed messages landing as Parquet files")
     s.add_argument("--landing", required=True)

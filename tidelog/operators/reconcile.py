@@ -55,6 +55,10 @@ def reconcile_by_day(
     ``layout``:
       * ``"cluster"`` sends each (world_id, date) to one task and sorts it, so a
         write gives one sorted file per output partition.
+      * ``"cluster-balanced"`` also gives one sorted file per output
+        partition, but merges the copies on tasks balanced by event value
+        first, so the task of a dominant world only sorts and writes: one
+        more exchange, a much smaller straggler.
       * ``"range"`` range-partitions on the sort key instead; partitions are
         balanced even when one world dominates a day, at the price of several
         sorted files per output partition.
@@ -64,6 +68,10 @@ def reconcile_by_day(
     grouping key changes no group; it lets the layout exchange double as the
     exchange of the second aggregation, saving one shuffle.
     """
+    if layout == "cluster-balanced":
+        merged = reconcile(rows, spec).withColumn("date", date_from_epoch(F.col(spec.time_column)))
+        laid = sort_within(cluster_partitions(merged, spec.compacted_partitions, num_partitions), spec.sort_columns)
+        return laid.select(*spec.columns, REPEATED, "date")
     counts = per_source_counts(rows, spec).withColumn("date", date_from_epoch(F.col(spec.time_column)))
     if layout == "cluster":
         counts = cluster_partitions(counts, spec.compacted_partitions, num_partitions)
