@@ -76,3 +76,10 @@ def test_quarantine_reads_the_feed_once_row_by_row(spark):
     df = feed.decode_quarantine(tables.feed_messages(spark, folder), tables.logger_runs(spark, folder), tables.worlds(spark, folder))
     plan = _plan(df)
     assert plan.count("feed_messages.parquet") == 1
+
+
+def test_balanced_layout_merges_before_clustering(spark):
+    df = compaction.compacted_days(tables.event_log(spark, data_dir("sf0.01")), ["2026-03-03"], layout="cluster-balanced")
+    plan = _plan(df)
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert _shuffles(plan) == 3 and exchanges[0] == "world_id"
