@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -11,6 +12,11 @@ import duckdb
 TABLES = ("event_log", "feed_messages", "logger_runs", "compacted_history", "worlds", "compaction_requests")
 
 
+def data_dir(name: str) -> str:
+    """A folder of input tables under TEST_DATA_DIR, such as 'sf0.01' or 'odd'."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _norm(v):
     if v is None:
         return None

@@ -4,7 +4,7 @@ import json
 
 import numpy as np
 
-from conftest import data_dir
+from frames import data_dir
 from tidelog import jobs
 from tidelog.sources import tables
 

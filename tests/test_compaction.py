@@ -7,8 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from frames import assert_same, spark_rows
+from frames import assert_same, data_dir, spark_rows
 from tidelog import jobs
 from tidelog.plans import compaction
 from tidelog.reports import files

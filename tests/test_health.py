@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from tidelog import jobs
 from tidelog.operators.health import judge, outage_windows, trips, with_streak, world_silence_spans
 

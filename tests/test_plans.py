@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from frames import data_dir
 from tidelog import jobs
 from tidelog.plans import compaction
 from tidelog.sources import tables

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from conftest import data_dir
+from frames import data_dir
 from tidelog import jobs
 from tidelog.schema import EVENT_COLUMNS
 from tidelog.sources import tables

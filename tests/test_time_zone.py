@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
-from frames import spark_rows
+from frames import data_dir, spark_rows
 from tidelog import jobs
 
 ZONE_SENSITIVE = [

@@ -18,6 +18,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+import uuid
 
 from tidelog import session
 from tidelog.plans import compaction
@@ -49,15 +50,14 @@ def _stream(args: argparse.Namespace) -> int:
     from tidelog.streaming.ingest import FeedIngest, ingest_live_feed, read_feed_stream, run_until_dead
 
     spark = session.builder("tidelog-stream").getOrCreate()
-    runs = spark.read.parquet(args.runs)
     worlds = spark.read.parquet(args.worlds) if args.worlds else None
     messages = read_feed_stream(spark, args.landing)
     if args.live:
-        ingest, query = ingest_live_feed(spark, messages, runs, worlds, args.log, args.work, interval=f"{args.interval} seconds")
+        ingest, query = ingest_live_feed(spark, messages, worlds, args.log, f"{args.work}/{uuid.uuid4()}", args.interval)
         run_until_dead(ingest, query)
     else:
-        ingest = FeedIngest(spark, runs, worlds, args.log, f"{args.work}/state")
-        ingest.start(messages, f"{args.work}/checkpoint").awaitTermination()
+        ingest = FeedIngest(spark, spark.read.parquet(args.runs), worlds, args.log, f"{args.work}/checkpoint")
+        ingest.start(messages).awaitTermination()
         if args.finish:
             ingest.finish()
     for row in ingest.trips().collect():
@@ -78,15 +78,17 @@ def main(argv: list[str] | None = None) -> int:
     c.set_defaults(func=_compact)
     s = sub.add_parser("stream", help="ingest feed messages landing as Parquet files")
     s.add_argument("--landing", required=True)
-    s.add_argument("--runs", required=True, help="Parquet table of logger runs")
+    s.add_argument("--runs", help="Parquet table of logger runs; a live ingest is a run of its own")
     s.add_argument("--worlds", help="Parquet table of worlds with an expected flag")
     s.add_argument("--log", required=True)
-    s.add_argument("--work", required=True, help="folder for the checkpoint and ingest state")
-    s.add_argument("--live", action="store_true", help="cut batches by the wall clock")
-    s.add_argument("--interval", type=int, default=60, help="seconds per trigger in live mode")
+    s.add_argument("--work", required=True, help="folder for the checkpoint; a live ingest makes its own inside")
+    s.add_argument("--live", action="store_true", help="log a feed as it arrives, until it dies")
+    s.add_argument("--interval", type=int, default=60, help="seconds per batch in live mode")
     s.add_argument("--finish", action="store_true", help="close the last batches when the landing feed has ended")
     s.set_defaults(func=_stream)
     args = parser.parse_args(argv)
+    if args.command == "stream" and not (args.live or args.runs):
+        parser.error("a recorded feed needs --runs")
     return args.func(args)
 
 

@@ -383,38 +383,29 @@ def feed_to_compacted_day(spark: SparkSession, folder: str, day: str | dt.date)
 # --- streaming ingest ------------------------------------------------------------------------
 
 
-def run_stream_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None):
+def run_stream_ingest(spark: SparkSession, folder: str):
     """Run the streaming ingest over the recorded feed of ``folder`` to its end.
 
     Returns the finished ingest (health and trips) and the log folder.
     """
-    from tidelog.streaming.ingest import ingest_recorded_feed
+    from tidelog.streaming.ingest import ingest_recorded_feed, read_feed_stream
 
     work = new_work_dir(spark, "stream")
-    log_base = f"{work}/log"
-    ingest = ingest_recorded_feed(
-        spark,
-        folder,
-        "feed_messages.parquet",
-        tables.logger_runs(spark, folder),
-        tables.worlds(spark, folder),
-        log_base,
-        work,
-        max_files_per_trigger=max_files_per_trigger,
-    )
-    return ingest, log_base
+    feed_stream = read_feed_stream(spark, folder, "feed_messages.parquet")
+    runs, worlds = tables.logger_runs(spark, folder), tables.worlds(spark, folder)
+    return ingest_recorded_feed(spark, feed_stream, runs, worlds, f"{work}/log", f"{work}/checkpoint"), f"{work}/log"
 
 
-def _stream_log(spark: SparkSession, ingest, log_base: str) -> DataFrame:
-    if not ingest.done_epochs() or not logstore.existing_paths(spark, [log_base]):
+def _stream_log(spark: SparkSession, log_base: str) -> DataFrame:
+    if not logstore.existing_paths(spark, [log_base]):
         return spark.createDataFrame([], DEFAULT_SPEC.log_struct())
     return logstore.read_log(spark, log_base).select(*LOG_COLUMNS)
 
 
 def ingest_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The typed log written by the streaming ingest of the recorded feed, read back."""
-    ingest, log_base = run_stream_ingest(spark, folder)
-    return _stream_log(spark, ingest, log_base)
+    _, log_base = run_stream_ingest(spark, folder)
+    return _stream_log(spark, log_base)
 
 
 def stream_health_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,7 +429,7 @@ def log_batch_directories(spark: SparkSession, folder: str) -> DataFrame:
         utc_date_of(F.col("batch_time")).alias("log_date"),
         utc_hour_of(F.col("batch_time")).alias("log_hour"),
     )
-    rows = _stream_log(spark, ingest, log_base).groupBy("log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    rows = _stream_log(spark, log_base).groupBy("log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("rows"))
     listed = files.log_batch_folders(spark, log_base)
     lineage = [F.col("log_date"), F.col("log_hour"), F.col("log_source"), F.col("log_batch_id")]
     with_path = processed.withColumn("path", logstore.relative_batch_path(*lineage)).withColumn(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,18 +36,20 @@ def batch_signals(envelopes: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataF
 def judge(
     calendar: DataFrame,
     signals: DataFrame,
-    expected_worlds: Sequence[int],
+    expected_worlds: Column | Sequence[int],
     spec: EventSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Verdict for every calendar batch; batches without messages are empty and bad."""
-    expected = F.array(*[F.lit(int(w)) for w in sorted(set(expected_worlds))]).cast(T.ArrayType(T.IntegerType()))
+    expected = expected_worlds
+    if not isinstance(expected, Column):
+        expected = F.array(*[F.lit(int(w)) for w in sorted(set(expected_worlds))]).cast(T.ArrayType(T.IntegerType()))
     empty = F.array().cast(T.ArrayType(T.IntegerType()))
     worlds = F.coalesce(F.col("seen_worlds"), empty)
     judged = (
         calendar.join(signals, ["log_source", "log_batch_id"], "left")
         .withColumn("no_heartbeat", ~F.coalesce(F.col("has_heartbeat"), F.lit(False)))
         .withColumn("worlds", worlds)
-        .withColumn("missing", F.array_sort(F.array_except(expected, F.col("worlds"))))
+        .withColumn("missing", F.sort_array(F.array_except(expected, F.col("worlds"))))
         .withColumn("is_bad", F.col("no_heartbeat") | (F.size("missing") >= spec.missing_worlds_limit))
     )
     return judged.drop("has_heartbeat", "seen_worlds")

@@ -12,27 +12,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.envelope import filter_service_events, parse_envelopes, typed_columns
 from tidelog.functions.time import utc_date_of, utc_hour_of
 from tidelog.functions.casts import cast_sql
 from tidelog.operators.batches import Registry, as_registry, assign_batches, batch_calendar, message_batches
-from tidelog.operators.bounded import collect_bounded
 from tidelog.operators.health import judge, trips, until_trip, with_streak
 from tidelog.schema import DEFAULT_SPEC, EventSpec
 
-# A worlds table is a short list of game shards.
-MAX_WORLDS = 10_000
 
-
-def expected_worlds(worlds: DataFrame | None, spec: EventSpec = DEFAULT_SPEC) -> list[int]:
-    """World ids marked as expected; the specification's defaults without a table."""
+def expected_worlds(worlds: DataFrame | None, spec: EventSpec = DEFAULT_SPEC) -> Column | tuple[int, ...]:
+    """World ids marked as expected, as a subquery's value; the specification's defaults without a table."""
     if worlds is None:
-        return list(spec.expected_worlds)
-    rows = collect_bounded(worlds.where(F.col("expected")).select("world_id").distinct(), MAX_WORLDS)
-    return sorted(int(r.world_id) for r in rows if r.world_id is not None)
+        return spec.expected_worlds
+    ids = F.sort_array(F.collect_set(F.when(F.col("expected"), F.col("world_id").cast("int"))))
+    return worlds.agg(ids.alias("expected")).scalar()
 
 
 def batched_envelopes(messages: DataFrame, runs: DataFrame | Registry, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
