@@ -98,9 +98,9 @@ def _longest_run(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def occurrences(words: list[str], template: list[str], coverage: float = COVERAGE) -> list[tuple[int, int, float]]:
     """Where the template occurs in the text: first word, end, and the share of the template found.
 
-    A copy begins where the template's words start over, or after a stretch
-    without any that is longer than the template. So each copy is aligned by
-    itself, and its words are unique in it.
+    A copy begins where the template's first three words stand, or after a
+    stretch without any of its words that is longer than the template. So each
+    copy is aligned by itself, and its words are unique in it.
     """
     places: dict[str, int] = {}
     for k, word in enumerate(template):
@@ -108,7 +108,7 @@ def occurrences(words: list[str], template: list[str], coverage: float = COVERAG
     found, begin, last = [], None, None
     hits = [(k, places[word]) for k, word in enumerate(words) if word in places]
     for k, place in [*hits, (len(words) + 2 * len(template) + 1, 0)]:
-        if last is not None and (k - last[0] > len(template) or place == 0 and words[k] == template[0]):
+        if last is not None and (k - last[0] > len(template) or place == 0 and words[k : k + 3] == template[:3]):
             pairs = align(words[begin : last[0] + 1], template, begin)
             if len(pairs) >= coverage * len(template):
                 found.append((pairs[0][0], pairs[-1][0] + 1, len(pairs) / len(template)))
