@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,15 +90,14 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 
 @dataclass
-class Model:
-    """The filter, the frequent words' exact counts, and the weights of the pair by frequency of the word before."""
+class Counts:
+    """The filter, and the frequent words' exact counts."""
 
     bits: np.ndarray
     words: np.ndarray
     counts: np.ndarray
     total: int
     distinct: int
-    weights: np.ndarray
 
     def frequency(self, hashes: np.ndarray) -> np.ndarray:
         """Each n-gram's count as the filter has it: the middle of its level, 0 if it is missing."""
@@ -139,6 +139,16 @@ class Model:
         return exact, self.base(np.maximum(count - own, 0)), pair / np.maximum(before, 1), before
 
 
+@dataclass
+class Model:
+    """The counts as tasks see them, and the weights of the pair by frequency of the word before."""
+
+    counts: Broadcast[Counts]
+    weights: np.ndarray
+    total: int
+    distinct: int
+
+
 #: What a level stands for: the middle of the counts it covers.
 _MIDDLE = np.concatenate([[0], (LEVELS + np.append(LEVELS[1:], LEVELS[-1] * 1.2) - 1) / 2])
 
@@ -178,7 +188,7 @@ def _build_filter(counts: DataFrame) -> np.ndarray:
     block = F.shiftrightunsigned("ngram", 54)
     blocks = leveled.filter(F.col("level") >= least).groupBy(block).applyInArrow(build, "block int, bits binary")
     filled = np.zeros((_BLOCKS, _BLOCK_BITS // 8), np.uint8)
-    for row in blocks.collect():
+    for row in cut_lineage(blocks).toLocalIterator():
         filled[row.block] = np.frombuffer(row.bits, np.uint8)
     return filled.ravel()
 
@@ -203,17 +213,16 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
     counts = cut_lineage(count_ngrams(docs).filter("size = 1 or n > 1"))
     known = counts.filter("size = 1").select(F.col("ngram").alias("word"), "n")
     total = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    frequent = _frequent(known, FREQUENT_WORDS).toPandas()
-    keys = frequent.word.to_numpy(np.int64).view(np.uint64)
+    frequent = _frequent(known, FREQUENT_WORDS).toArrow()
+    keys = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    model = Model(_build_filter(counts), keys[order], frequent.n.to_numpy(np.int64)[order], total.total, total.distinct, np.zeros(_FREQUENCY_BINS))
-    model.weights = _fit_weights(docs, model)
-    return model, known
+    held = Counts(_build_filter(counts), keys[order], frequent["n"].to_numpy()[order], total.total, total.distinct)
+    shared = docs.sparkSession.sparkContext.broadcast(held)
+    return Model(shared, _fit_weights(docs, shared), total.total, total.distinct), known
 
 
-def _fit_weights(docs: DataFrame, model: Model) -> np.ndarray:
+def _fit_weights(docs: DataFrame, shared: Broadcast[Counts]) -> np.ndarray:
     """For each frequency of the word before, the weight of the pair that makes a sample of the texts likeliest."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def ratios(batches):
         seen = np.zeros((_FREQUENCY_BINS, _RATIO_BINS), np.int64)
@@ -242,7 +251,7 @@ def score_texts(docs: DataFrame, model: Model, known: DataFrame) -> DataFrame:
     Null texts are empty: one end token. Each row gets a result, repeated rows
     and null ids too. With nothing to train on, every probability is 1.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, weights = model.counts, model.weights
 
     @F.arrow_udf("struct<n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>>")
     def score(texts: pa.Array) -> pa.Array:
@@ -251,7 +260,7 @@ def score_texts(docs: DataFrame, model: Model, known: DataFrame) -> DataFrame:
         for _, hashes, ends in tokens(texts):
             begin = np.append(0, ends[:-1] + 1)
             exact, share, pair, before = held.parts(hashes)
-            weight = held.weights[_bin(before)]
+            weight = weights[_bin(before)]
             likely = np.log10((1 - weight) * share + weight * pair)
             base = np.where(exact < 0, 0, np.log10(held.base(np.maximum(exact, 0))))
             add = lambda x: np.add.reduceat(x, begin)
