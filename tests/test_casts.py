@@ -36,6 +36,12 @@ CASES = [
     (".", None, None, None),
     ("1.5f", None, None, None),
     ("--1", None, None, None),
+    ("inf", None, None, None),
+    ("INFINITY", None, None, None),
+    ("nan", None, None, None),
+    ("Infinity", None, float("inf"), None),
+    ("\x015", None, None, None),
+    ("5\x01", None, None, None),
     (None, None, None, None),
 ]
 

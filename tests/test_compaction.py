@@ -74,7 +74,11 @@ def test_backfill_equals_daily_runs(spark):
     rows, report = compaction.backfill(log, tables.compaction_requests(spark, folder))
     assert report.days == [dt.date(2026, 3, d) for d in (1, 2, 3, 4)]
     assert report.skipped_days == [dt.date(2026, 3, 5)]
-    assert [i for i, _ in report.invalid_requests] == [5, 6, 7, 9, 11]
+    outcomes = compaction.request_outcomes(tables.compaction_requests(spark, folder), report).collect()
+    assert len(outcomes) == tables.compaction_requests(spark, folder).count()
+    assert sorted(r.request_id for r in outcomes if r.status == "invalid") == [5, 6, 7, 9, 11]
+    assert {r.day for r in outcomes if r.outcome == "no_log"} == set(report.skipped_days)
+    assert {r.day for r in outcomes if r.outcome == "compacted"} == set(report.days)
     daily = None
     for d in report.days:
         one = compaction.compacted_days(log, [d], layout=None)
@@ -84,8 +88,12 @@ def test_backfill_equals_daily_runs(spark):
 
 def test_no_valid_request_runs_yesterday(spark):
     requests = spark.createDataFrame([(1, "yesterday")], "request_id long, requested_day string")
-    days, invalid = compaction.requested_days(requests, today=dt.date(2026, 3, 4))
-    assert days == [dt.date(2026, 3, 3)] and invalid == [(1, "yesterday")]
+    log = tables.event_log(spark, data_dir("sf0.01"))
+    out = new_work_dir(spark, "test-yesterday")
+    _, report = compaction.backfill(log, requests, out, today=dt.date(2026, 3, 4))
+    assert report.days == [DAY]
+    told = {(r.request_id, r.requested_day, r.day, r.status, r.outcome) for r in spark.read.parquet(compaction.outcomes_path(out)).collect()}
+    assert told == {(1, "yesterday", None, "invalid", None), (None, None, DAY, "default", "compacted")}
 
 
 def test_dedupe_keeps_largest_copy(spark):
@@ -122,12 +130,31 @@ def test_compact_day_from_folders_reads_only_the_day(spark):
         compaction.compact_day_from_folders(spark, base, dt.date(2026, 3, 5), new_work_dir(spark, "test-folders-missing"))
 
 
-def test_balanced_cluster_layout_keeps_one_sorted_file_per_partition(spark):
-    log = tables.event_log(spark, data_dir("sf0.01"))
-    clustered = compaction.compacted_days(log, None, layout="cluster")
-    balanced = compaction.compacted_days(log, None, layout="cluster-balanced")
-    assert spark_rows(balanced) == spark_rows(clustered)
-    out = new_work_dir(spark, "test-balanced")
-    compaction.write_compacted(balanced, out)
-    assert all(r.files == 1 for r in files.partition_layout(spark, out).collect())
-    assert all(r.out_of_order == 0 for r in files.file_order(spark, out).collect())
+HELD_DAY = dt.date(2026, 3, 2)
+
+
+def test_overwrite_replaces_only_the_partitions_that_the_day_fills(spark):
+    folder = data_dir("sf0.01")
+    history = tables.compacted_history(spark, folder)
+    path = new_work_dir(spark, "test-overwrite")
+    compaction.write_compacted(history, path, mode="append")
+    after = jobs.write_day_into_table(spark, folder, path, HELD_DAY, mode="overwrite")
+    fresh = compaction.compacted_days(tables.event_log(spark, folder), [HELD_DAY], layout=None)
+    filled = {r.world_id for r in fresh.select("world_id").distinct().collect()}
+    before = {(r.world_id, r.date) for r in history.select("world_id", "date").distinct().collect()}
+    replaced = {p for p in before if p[1] == HELD_DAY and p[0] in filled}
+    assert replaced and before - replaced
+    columns = compaction.compacted_columns()
+    kept = history.where(~((F.col("date") == HELD_DAY) & F.coalesce(F.col("world_id"), F.lit(-1)).isin([-1 if w is None else w for w in filled])))
+    assert_same(spark_rows(after, columns), spark_rows(kept.select(*columns).unionByName(fresh.select(*columns)), columns), "overwritten")
+
+
+def test_diff_tells_new_gone_changed_and_same_events_apart(spark):
+    fresh = compaction.compacted_days(tables.event_log(spark, data_dir("sf0.01")), [HELD_DAY], layout=None)
+    times = [r.timestamp for r in fresh.groupBy("timestamp").count().where("count = 1").orderBy("timestamp").limit(3).collect()]
+    fresh = fresh.where(F.col("timestamp").isin(times)).persist()
+    # Made up for the test: history lacks the first event, counted the second otherwise and has one more.
+    held = fresh.where(F.col("timestamp") != times[0]).withColumn("_repeated", F.col("_repeated") + (F.col("timestamp") == times[1]).cast("long"))
+    extra = fresh.where(F.col("timestamp") == times[2]).withColumn("context", F.lit("only in history"))
+    diff = compaction.diff_against_history(fresh, held.unionByName(extra), HELD_DAY).collect()
+    assert sorted((r.timestamp, r.status) for r in diff) == sorted([(times[0], "new"), (times[1], "changed"), (times[2], "same"), (times[2], "gone")])

@@ -22,13 +22,12 @@ def _shuffles(plan: str) -> int:
     return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobinPartitioning|SinglePartition)", plan))
 
 
-def test_compaction_shuffles_twice_with_partial_aggregation_first(spark):
-    df = compaction.compacted_days(tables.event_log(spark, data_dir("sf0.01")), ["2026-03-03"], layout="cluster")
+def test_compaction_merges_copies_before_clustering(spark):
+    df = compaction.compacted_days(tables.event_log(spark, data_dir("sf0.01")), ["2026-03-03"])
     plan = _plan(df)
-    assert _shuffles(plan) == 2
-    first_exchange = plan.rfind("Exchange hashpartitioning")
-    assert "partial_count" in plan[first_exchange:]
-    assert "hashpartitioning(world_id" in plan
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert _shuffles(plan) == 3 and exchanges[0] == "world_id" and exchanges[1] != "world_id"
+    assert "partial_count" in plan[plan.rfind("Exchange hashpartitioning") :]
 
 
 def test_day_selection_reaches_the_scan(spark):
@@ -76,10 +75,3 @@ def test_quarantine_reads_the_feed_once_row_by_row(spark):
     df = feed.decode_quarantine(tables.feed_messages(spark, folder), tables.logger_runs(spark, folder), tables.worlds(spark, folder))
     plan = _plan(df)
     assert plan.count("feed_messages.parquet") == 1
-
-
-def test_balanced_layout_merges_before_clustering(spark):
-    df = compaction.compacted_days(tables.event_log(spark, data_dir("sf0.01")), ["2026-03-03"], layout="cluster-balanced")
-    plan = _plan(df)
-    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
-    assert _shuffles(plan) == 3 and exchanges[0] == "world_id"

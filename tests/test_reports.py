@@ -9,6 +9,7 @@ import pytest
 
 from frames import data_dir
 from tidelog import jobs
+from tidelog.plans import feed
 from tidelog.schema import EVENT_COLUMNS
 from tidelog.sources import tables
 
@@ -132,3 +133,34 @@ def test_quarantine_partitions_the_feed(spark):
             assert reason == "after_trip"
         else:
             assert reason in ("not_json", "no_envelope", "heartbeat", "other")
+
+
+def test_quarantine_reasons_of_single_messages(spark):
+    beat = '{"type": "heartbeat", "service": "event"}'
+    want = {  # made up for the test
+        "{": "not_json",
+        "": "not_json",
+        beat + " x": "not_json",
+        "1] [2": "not_json",
+        "1, 2": "not_json",
+        "null": "no_envelope",
+        "7": "no_envelope",
+        "[]": "no_envelope",
+        beat: "heartbeat",
+        f"[{beat}, {beat}]": "heartbeat",
+        '{"type": "heartbeat", "service": "event", "a": 1, "a": 2}': "heartbeat",
+        '{"type": "serviceStateChanged"}': "other",
+    }
+    at = dt.datetime(2026, 3, 2, 12)
+    messages = spark.createDataFrame([(i, "run", at, text) for i, text in enumerate(want)], "message_id long, log_source string, received_at timestamp, value string")
+    runs = spark.createDataFrame([("run", "host", at, None, 60)], "log_source string, host string, started_at timestamp, stopped_at timestamp, batch_seconds int")
+    no_trips = spark.createDataFrame([], "log_source string, trip_batch long")
+    got = {r.message_id: r.reason for r in feed.decode_quarantine(messages, runs, trip_table=no_trips).collect()}
+    assert {text: got.get(i) for i, text in enumerate(want)} == want
+
+
+def test_only_object_payloads_have_unknown_keys(spark):
+    head = '{"type": "serviceMessage", "service": "event", "payload": '
+    texts = [head + '{"new_key": 1, "new_key": 2, "world_id": "1"}}', head + '"{\\"other\\": 1}"}', head + "[1]}"]
+    got = feed.payload_schema_drift(spark.createDataFrame([(t,) for t in texts], "value string")).collect()
+    assert [(r.key_name, r.envelopes) for r in got] == [("new_key", 1)]

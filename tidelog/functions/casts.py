@@ -9,8 +9,8 @@ guarded by an explicit pattern:
   optional fraction; the fraction is truncated toward zero (``'1.9'`` -> 1,
   ``'-1.9'`` -> -1, ``'.5'`` -> 0). Exponents, hex, empty text and values out
   of range give null.
-* float: decimal or exponent notation, NaN and Infinity, rounded once to
-  single precision. Other text, such as hex or type suffixes, gives null.
+* float: decimal or exponent notation, NaN and Infinity (written so), rounded
+  once to single precision. Other text, such as hex or type suffixes, gives null.
 * boolean: true/t/yes/y/1 and false/f/no/n/0, any case, white space ignored.
 * string: unchanged.
 
@@ -26,10 +26,12 @@ from pyspark.sql import types as T
 
 # ASCII white space, as a btrim character set (SQL string literal escapes).
 _WS_SQL = "' \\t\\n\\r\\u000C\\u000B'"
+# Digits only: a cast alone would also pass over control characters around them.
+_WHOLE = "'^[+-]?[0-9]+$'"
 # A number with a fraction, after trimming: "12.75", "-.5", "3.".
 _FRACTION = "'^[+-]?([0-9]+[.][0-9]*|[.][0-9]+)$'"
 # A float in decimal or exponent notation, or NaN / Infinity, after trimming.
-_FLOAT = "'^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|infinity|inf))$'"
+_FLOAT = "'^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$'"
 _TRUE_WORDS = "'true', 't', 'yes', 'y', '1'"
 _FALSE_WORDS = "'false', 'f', 'no', 'n', '0'"
 
@@ -43,9 +45,9 @@ def integral_sql(text_sql: str, type_name: str) -> str:
     t = _trimmed(text_sql)
     whole = f"regexp_replace({t}, '[.][0-9]*$', '')"
     return (
-        f"coalesce(try_cast({t} AS {type_name}), "
-        f"CASE WHEN {t} RLIKE {_FRACTION} THEN try_cast("
-        f"CASE WHEN {whole} IN ('', '+', '-') THEN '0' ELSE {whole} END AS {type_name}) END)"
+        f"CASE WHEN {t} RLIKE {_WHOLE} THEN try_cast({t} AS {type_name}) "
+        f"WHEN {t} RLIKE {_FRACTION} THEN try_cast("
+        f"CASE WHEN {whole} IN ('', '+', '-') THEN '0' ELSE {whole} END AS {type_name}) END"
     )
 
 

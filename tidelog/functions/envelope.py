@@ -23,10 +23,10 @@ EVENT_SERVICE = "event"
 def envelope_schema(spec: EventSpec = DEFAULT_SPEC, raw_payload: bool = False) -> T.ArrayType:
     """Array-of-envelopes schema; an array schema also accepts a single object.
 
-    With ``raw_payload`` the payload is kept as JSON text, which lets callers
-    look at its keys.
+    With ``raw_payload`` the payload is a map of all its keys; one that is no
+    object is null.
     """
-    payload = T.StringType() if raw_payload else spec.text_payload_struct()
+    payload = T.MapType(T.StringType(), T.StringType()) if raw_payload else spec.text_payload_struct()
     return T.ArrayType(
         T.StructType(
             [

@@ -360,12 +360,10 @@ def ingest_feed_replay_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that yield no logged row, with the reason; written beside a replayed log."""
+    """Messages that yield no logged row, with the reason, written as a table of their own."""
     msgs, runs, worlds = _feed(spark, folder)
     base = new_work_dir(spark, "ingest")
-    result = feed.replay_ingest(msgs, runs, worlds)
-    logstore.write_log(result.log, f"{base}/log")
-    quarantine = feed.decode_quarantine(msgs, runs, worlds, trip_table=result.trips)
+    quarantine = feed.decode_quarantine(msgs, runs, worlds)
     quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine").select("message_id", "log_source", "reason")
 

@@ -53,33 +53,26 @@ def reconcile_by_day(
     """Reconciled events with their UTC ``date``, laid out for the compacted table.
 
     ``layout``:
-      * ``"cluster"`` sends each (world_id, date) to one task and sorts it, so a
-        write gives one sorted file per output partition.
-      * ``"cluster-balanced"`` also gives one sorted file per output
-        partition, but merges the copies on tasks balanced by event value
-        first, so the task of a dominant world only sorts and writes: one
-        more exchange, a much smaller straggler.
+      * ``"cluster"`` merges the copies on tasks balanced by event value, then
+        sends each (world_id, date) to one task that only sorts, so a write
+        gives one sorted file per output partition.
       * ``"range"`` range-partitions on the sort key instead; partitions are
         balanced even when one world dominates a day, at the price of several
         sorted files per output partition.
       * ``None`` leaves partitioning to Spark (no sort).
 
     The date is derived from the event time, so adding it to the second
-    grouping key changes no group; it lets the layout exchange double as the
-    exchange of the second aggregation, saving one shuffle.
+    grouping key changes no group; it lets the range exchange double as the
+    exchange of the second aggregation.
     """
-    if layout == "cluster-balanced":
-        merged = reconcile(rows, spec).withColumn("date", date_from_epoch(F.col(spec.time_column)))
-        laid = sort_within(cluster_partitions(merged, spec.compacted_partitions, num_partitions), spec.sort_columns)
-        return laid.select(*spec.columns, REPEATED, "date")
     counts = per_source_counts(rows, spec).withColumn("date", date_from_epoch(F.col(spec.time_column)))
-    if layout == "cluster":
-        counts = cluster_partitions(counts, spec.compacted_partitions, num_partitions)
-    elif layout == "range":
+    if layout == "range":
         counts = range_partitions(counts, spec.sort_columns, num_partitions)
-    elif layout is not None:
+    elif layout not in ("cluster", None):
         raise ValueError(f"unknown layout {layout!r}")
     merged = max_across_sources(counts, spec, extra_keys=("date",))
+    if layout == "cluster":
+        merged = cluster_partitions(merged, spec.compacted_partitions, num_partitions)
     if layout is not None:
         merged = sort_within(merged, spec.sort_columns)
     return merged.select(*spec.columns, REPEATED, "date")

@@ -25,8 +25,6 @@ from tidelog.schema import DEFAULT_SPEC, EventSpec
 from tidelog.sources.logstore import AVRO, existing_paths, grace_paths, read_log
 
 COMPRESSION = "gzip"
-# The command line of a backfill accepts at most this many days.
-MAX_REQUESTED_DAYS = 1000
 
 
 class MissingLogData(RuntimeError):
@@ -60,12 +58,13 @@ def compacted_days(
         elif len(days) == 1:
             rows = day_rows(log, days[0], spec)
         else:
-            pruned = log.where(
-                F.col("log_date").isin(list({*days, *[d + ONE_DAY for d in days]}))
-            )
-            starts = [(d - dt.date(1970, 1, 1)).days for d in days]
-            in_days = F.floor(F.col(spec.time_column) / 86400).cast("int").isin(starts)
-            rows = pruned.where(in_days & admitted(spec))
+            grace = F.col("log_date").isin([d + ONE_DAY for d in days]) & (F.col("log_hour") == 0)
+            numbers = [(d - dt.date(1970, 1, 1)).days for d in days]
+            time = F.col(spec.time_column)
+            # The plain range is redundant but can be pushed down to the files.
+            in_range = (time >= numbers[0] * 86400) & (time < (numbers[-1] + 1) * 86400)
+            in_days = F.floor(time / 86400).cast("int").isin(numbers)
+            rows = log.where(F.col("log_date").isin(days) | grace).where(in_range & in_days & admitted(spec))
     else:
         rows = log.where(admitted(spec))
     return reconcile_by_day(rows, spec, layout=layout, num_partitions=num_partitions)
@@ -124,11 +123,10 @@ def read_compacted(spark: SparkSession, path: str, spec: EventSpec = DEFAULT_SPE
 
 @dataclass
 class CompactionReport:
-    """What a compaction run did: days written, days skipped for missing data, bad requests."""
+    """What a compaction run did: days written, and days skipped for missing data."""
 
     days: list[dt.date]
     skipped_days: list[dt.date] = field(default_factory=list)
-    invalid_requests: list[tuple[int, str | None]] = field(default_factory=list)
     output: str | None = None
 
 
@@ -198,8 +196,6 @@ def compact_days_from_folders(
     written; with it, the folders that exist are used.
     """
     wanted_days = sorted({parse_day(d) for d in days})
-    if len(wanted_days) > MAX_REQUESTED_DAYS:
-        raise ValueError(f"at most {MAX_REQUESTED_DAYS} days per run")
     by_day = {d: grace_paths(log_base, d) for d in wanted_days}
     found = set(existing_paths(spark, [p for ps in by_day.values() for p in ps]))
     ready = [d for d, ps in by_day.items() if all(p in found for p in ps)]
@@ -250,21 +246,34 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_days(requests: DataFrame, today: dt.date | None = None) -> tuple[list[dt.date], list[tuple[int, str | None]]]:
-    """Distinct valid requested days, plus the invalid requests; yesterday (UTC) when none is valid."""
-    checked = validate_requests(requests)
-    rows = collect_bounded(
-        checked.where(F.col("status") != "repeat").select("request_id", "requested_day", "day", "status"),
-        max_rows=MAX_REQUESTED_DAYS * 4,
+def requested_days(requests: DataFrame, today: dt.date | None = None) -> list[dt.date]:
+    """Distinct valid requested days; yesterday (UTC) when none is valid.
+
+    The calendar bounds their number, however many requests there are.
+    """
+    days = sorted(r.day for r in validate_requests(requests).where(F.col("status") == "valid").select("day").distinct().collect())
+    return days or [(today or dt.datetime.now(dt.timezone.utc).date()) - ONE_DAY]
+
+
+def request_outcomes(requests: DataFrame, report: CompactionReport) -> DataFrame:
+    """One row per request: request_id, requested_day, day, status and outcome.
+
+    outcome is ``compacted``, ``no_log`` for a day skipped for missing log
+    data, or null for an invalid request. A day that ran without a request has
+    a row with status ``default``.
+    """
+    ran = [(d, "compacted") for d in report.days] + [(d, "no_log") for d in report.skipped_days]
+    outcomes = requests.sparkSession.createDataFrame(ran, "_ran date, outcome string")
+    return (
+        validate_requests(requests)
+        .join(outcomes, F.col("day") == F.col("_ran"), "full")
+        .select("request_id", "requested_day", F.coalesce("day", "_ran").alias("day"), F.coalesce("status", F.lit("default")).alias("status"), "outcome")
     )
-    days = sorted({r.day for r in rows if r.status == "valid"})
-    invalid = sorted((r.request_id, r.requested_day) for r in rows if r.status == "invalid")
-    if len(days) > MAX_REQUESTED_DAYS:
-        raise ValueError(f"at most {MAX_REQUESTED_DAYS} days per backfill")
-    if not days:
-        today = today or dt.datetime.now(dt.timezone.utc).date()
-        days = [today - ONE_DAY]
-    return days, invalid
+
+
+def outcomes_path(out: str) -> str:
+    """Where backfills into the table at ``out`` tell what became of each request."""
+    return f"{out.rstrip('/')}_requests"
 
 
 def backfill(
@@ -279,17 +288,20 @@ def backfill(
     """Compact every distinct valid requested day in one job.
 
     Days whose log, or whose next day's hour 00, has no rows are skipped and
-    reported. Returns the compacted rows and the report; when ``out`` is given
-    the rows are written there (only the partitions they fill are replaced).
+    reported. Returns the compacted rows and the report. When ``out`` is given
+    the rows are written there (only the partitions they fill are replaced),
+    and every request's outcome is added, with the time of the run, to the
+    table beside it (see ``outcomes_path``).
     """
-    days, invalid = requested_days(requests, today)
+    days = requested_days(requests, today)
     presence = log_presence(log, days)
     ready = [d for d in days if all(presence[d])]
-    skipped = [d for d in days if not all(presence[d])]
+    report = CompactionReport(days=ready, skipped_days=[d for d in days if not all(presence[d])], output=out)
     rows = compacted_days(log, ready, spec, layout=layout)
     if out is not None:
         write_compacted(rows, out, mode, spec)
-    return rows, CompactionReport(days=ready, skipped_days=skipped, invalid_requests=invalid, output=out)
+        request_outcomes(requests, report).withColumn("ran_at", F.current_timestamp()).write.mode("append").parquet(outcomes_path(out))
+    return rows, report
 
 
 def dedupe_history(history: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:

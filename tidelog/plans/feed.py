@@ -180,11 +180,11 @@ def cast_failures(messages: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFr
 def payload_schema_drift(messages: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """Payload keys of kept service envelopes that the event schema does not know.
 
-    The payload is parsed as raw JSON text so its keys can be listed; a key
-    repeated inside one payload counts once for that envelope.
+    Only payloads that are JSON objects count; a key repeated inside one
+    payload counts once for that envelope.
     """
     env = filter_service_events(parse_envelopes(messages.select("value"), spec, raw_payload=True))
-    keys = env.select(F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("key_name"))
+    keys = env.select(F.explode(F.array_distinct(F.map_keys("payload"))).alias("key_name"))
     return (
         keys.where(~F.col("key_name").isin(*spec.columns))
         .groupBy("key_name")
@@ -235,6 +235,22 @@ def heartbeat_messages(messages: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> D
     return spread(messages).where(shape["any_heartbeat"]).select("message_id", "log_source", "received_at")
 
 
+def is_json(text: F.Column) -> F.Column:
+    """Whether a text is exactly one complete JSON value; objects may repeat keys.
+
+    Spark's parser stops behind the first value. So the text is put into an
+    object and into an array inside one: no text with something behind its
+    value, or with several values, fits into both.
+    """
+
+    def fits(before: str, after: str) -> F.Column:
+        strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+        parsed = F.from_json(F.concat(F.lit(before), text, F.lit(after)), "one string, _corrupt_record string", strict)
+        return text.isNotNull() & parsed["_corrupt_record"].isNull()
+
+    return fits('{"one":', "}") & fits('{"one":[', "]}")
+
+
 def decode_quarantine(
     messages: DataFrame,
     runs: DataFrame | Registry,
@@ -274,7 +290,7 @@ def decode_quarantine(
     reason = (
         F.when(~in_batch, "no_batch")
         .when(after_trip, "after_trip")
-        .when(F.expr("try_parse_json(value)").isNull(), "not_json")
+        .when(~is_json(F.col("value")), "not_json")
         .when(shape["envelopes"] == 0, "no_envelope")
         .when(shape["all_heartbeats"], "heartbeat")
         .otherwise("other")
