@@ -140,7 +140,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     )
     def compare(texts: pa.Array, followings: pa.Array) -> pa.Array:
         rows, ahead = [], (None, None)
-        for text, following in zip(texts.to_pylist(), followings.to_pylist()):
+        for pair in zip(texts, followings):  # one row's strings at a time
+            text, following = (x.as_py() for x in pair)
             own = ahead[1] if ahead[0] == text else fingerprint(text)
             ahead = following, fingerprint(following)  # mostly the next row's own
             moved = len(text) // 4
