@@ -86,6 +86,29 @@ def test_repeated_passages_go_except_for_the_first(spark):
     assert got == _without_repeats(rows)
 
 
+def test_repeated_sentences_go_from_within_lines(spark):
+    passage = "The first sentence is shared.  So is the second one! And is the third?"
+    rows = [
+        (1, passage),
+        (2, passage),
+        (3, f"An own beginning. {passage} An own end."),
+        (4, f"An own beginning here. {passage}\nA line of its own."),
+        (5, f"A line ahead\n{passage} More in the same line."),
+        (6, "Written by J. R. R. Miller."),
+        (7, "Read by J. R. R. Smith."),
+    ]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {
+        1: (passage, 0),
+        2: ("", 3),
+        3: ("An own beginning. An own end.", 3),
+        4: ("An own beginning here.\nA line of its own.", 3),
+        5: ("A line ahead\nMore in the same line.", 3),
+        6: (rows[5][1], 0),
+        7: (rows[6][1], 0),
+    }
+
+
 def test_line_dedup_bears_odd_rows(spark):
     rows = odd_rows(rng())
     docs = frame(spark, rows)

@@ -21,7 +21,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents without passages of three lines or more that stood in an earlier one."""
+    """The documents without passages of three lines or sentences or more that stood in an earlier one."""
     return line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
 
 

@@ -1,23 +1,49 @@
 """Removing passages that stood in the corpus before, by windows of three consecutive lines.
 
-Each window of three lines with text is hashed. Of equal windows anywhere in
-the corpus the first in the order of documents stays, and the lines that later
-ones cover are removed. Every line that goes has an equal line, in an equal
-window, further ahead, so one copy of each passage is left.
+A line that holds several sentences, as a paragraph does, is cut at their ends,
+and each sentence counts as a line. Each window of three lines with text is
+hashed. Of equal windows anywhere in the corpus the first in the order of
+documents stays, and the lines that later ones cover are removed. Every line
+that goes has an equal line, in an equal window, further ahead, so one copy of
+each passage is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.session import cut_lineage
 
 WINDOW_LINES = 3
 
+#: Places behind a line end or a sentence's end. A single letter before the stop, as in initials, ends no sentence.
+_ENDS = (
+    r"(?<=[\n \u3002\uFF01\uFF1F])(?:(?<=\n)"
+    r"|(?<=[.!?\u2026\u061F\u0964)\]\"'\u201D\u2019\u00BB ] )(?=\S)(?<=[^\s.]{2}[.!?\u2026\u061F\u0964]{1,3}[)\]\"'\u201D\u2019\u00BB]{0,1} {1,2})"
+    r"|(?<=[\u3002\uFF01\uFF1F])(?![\s\p{Pe}\p{Pf}\u3002\uFF01\uFF1F]))"
+)
 
-def _lines(text: str = "_text"):
-    return F.split(F.col(text), "\n")
+
+def _lines(text: str = "_text") -> Column:
+    """Lines and sentences, each with the line end or the spaces behind it."""
+    return F.split(F.col(text), _ENDS)
+
+
+def _joined(runs: Column, lines: Column) -> Column:
+    """The text of the runs of lines to keep. Where a line end was among what is removed between two, one stays."""
+
+    def part(run: Column, nth: Column) -> Column:
+        after = F.get(runs, nth + 1)
+        end = run.start + run.length
+        text = F.array_join(F.slice(lines, run.start + 1, run.length), "")
+        removed = F.array_join(F.slice(lines, end + 1, after.start - end), "")
+        bare = F.regexp_replace(text, r"(?:\n| +)\z", "")
+        broken = F.contains(removed, F.lit("\n")) & ~F.endswith(text, F.lit("\n"))
+        last = after.start >= F.size(lines)
+        return F.when(after.isNull(), text).when(last, bare).when(broken, F.concat(bare, F.lit("\n"))).otherwise(text)
+
+    return F.array_join(F.transform(runs, part), "")
 
 
 def line_windows(texts: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
@@ -25,18 +51,18 @@ def line_windows(texts: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
 
     Blank lines are passed over. Texts with fewer lines have no window.
     """
-    numbered = F.transform(_lines(), lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line")))
-    filled = texts.select("_id", "_own", F.filter(numbered, lambda x: x.line != "").alias("filled")).filter(F.size("filled") >= lines)
-    own = [F.get("filled", F.col("nth") + k) for k in range(lines)]
-    hashed = [x.line for x in own]
-    return filled.select("_id", "_own", "filled", F.explode(F.sequence(F.lit(0), F.size("filled") - lines)).alias("nth")).select(
-        "_id",
-        "_own",
-        own[0]["at"].alias("first"),
-        own[-1]["at"].alias("last"),
-        F.xxhash64(*hashed).alias("h1"),
-        F.xxhash64(F.lit(lines), *hashed).alias("h2"),
-    )
+    numbered = F.transform(_lines(), lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(" \n")).alias("line")))
+    filled = texts.select("_id", "_own", F.filter(numbered, lambda x: x.line != "").alias("filled"))
+
+    def window(nth: Column) -> Column:
+        own = [F.get("filled", nth + k) for k in range(lines)]
+        hashed = [x.line for x in own]
+        h1, h2 = F.xxhash64(*hashed), F.xxhash64(F.lit(lines), *hashed)
+        return F.struct(own[0]["at"].alias("first"), own[-1]["at"].alias("last"), h1.alias("h1"), h2.alias("h2"))
+
+    # Only the windows leave the row, not a copy of its lines with each.
+    windows = F.when(F.size("filled") >= lines, F.transform(F.sequence(F.lit(0), F.size("filled") - lines), window))
+    return filled.select("_id", "_own", F.inline_outer(windows)).filter("h1 is not null")
 
 
 def kept_gaps(windows: DataFrame) -> DataFrame:
@@ -53,7 +79,7 @@ def kept_gaps(windows: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
-    """The documents, all columns kept, with repeated passages taken out of ``text``, and the number of lines removed.
+    """The documents, all columns kept, with repeated passages taken out of ``text``, and the number of lines removed, sentences counted singly.
 
     The added column ``lines_removed`` replaces one of that name. Null texts
     stay null; a text of which nothing is left is empty. Rows that repeat an id
@@ -67,9 +93,9 @@ def remove_repeated_lines(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFra
     all_lines = joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), _lines()))
     size = F.size("_lines")
     runs = F.concat("_runs", F.array(F.struct(F.col("_tail").alias("start"), (size - F.col("_tail")).alias("length"))))
-    kept = F.flatten(F.transform(runs, lambda run: F.slice("_lines", run.start + 1, run.length)))
-    found = all_lines.withColumn("_kept", F.when(F.col("_runs").isNotNull(), kept))
-    text = F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("_text"))
-    removed = F.when(F.col("_kept").isNotNull(), size - F.size("_kept")).otherwise(0)
+    found = all_lines.withColumn("_runs", F.when(F.col("_runs").isNotNull(), runs))
+    text = F.when(F.col("_runs").isNotNull(), _joined(F.col("_runs"), F.col("_lines"))).otherwise(F.col("_text"))
+    kept = F.aggregate("_runs", F.lit(0), lambda sum, run: sum + run.length)
+    removed = F.when(F.col("_runs").isNotNull(), size - kept).otherwise(0)
     same = [text.alias(c) if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns if c != "lines_removed"]
     return found.select(*same, removed.alias("lines_removed"))
