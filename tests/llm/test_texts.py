@@ -56,6 +56,16 @@ def test_syncmers_are_kmers_with_the_smallest_part_at_an_edge():
     assert len(np.unique(mix(np.arange(1000, dtype=np.uint64)))) == 1000
 
 
+def test_short_texts_have_fingerprints_of_their_own():
+    r = rng()
+    for size in range(1, 60):
+        for _ in range(20):
+            a, b = (fingerprints.fingerprint("".join(map(chr, r.integers(97, 123, size)))) for _ in range(2))
+            assert len(a[0]) and fingerprints.likeness(a, a) == 1
+            assert size < 8 or fingerprints.likeness(a, b) == 0
+    assert not len(fingerprints.fingerprint("")[0])
+
+
 def test_fingerprints_of_edited_texts(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_CHARS", 4000)  # several ranges, whose borders must not show
     r = rng()

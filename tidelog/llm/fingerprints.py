@@ -42,10 +42,9 @@ def _inner_hashes(points: np.ndarray) -> np.ndarray:
 
 
 def closed_syncmers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the chosen k-mers. A text shorter than one is an anchor itself, an empty one has none."""
+    """Positions and hashes of the chosen k-mers. A text in which none is chosen is an anchor itself, an empty one has none."""
     if len(points) < ANCHOR:
-        padded = np.concatenate([points, np.full(ANCHOR - len(points), 0x110000, np.uint32)])
-        return np.zeros(min(len(points), 1), np.int64), _joint(_inner_hashes(padded), np.zeros(min(len(points), 1), np.int64))
+        return _whole(points)
     small = _inner_hashes(points)
     least, span, width = small, 1, ANCHOR - INNER + 1
     while span < width:
@@ -53,13 +52,21 @@ def closed_syncmers(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least[:-step], least[step:])
         span += step
     at = np.flatnonzero((small[: len(least)] == least) | (small[width - 1 :] == least))
-    return at, _joint(small, at)
+    return (at, _joint(small, at)) if len(at) else _whole(points)
 
 
-def _joint(small: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _whole(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A short text as its one anchor."""
+    size = max(ANCHOR, -(-len(points) // INNER) * INNER)
+    padded = np.concatenate([points, np.full(size - len(points), 0x110000, np.uint32)])
+    at = np.zeros(min(len(points), 1), np.int64)
+    return at, _joint(_inner_hashes(padded), at, size)
+
+
+def _joint(small: np.ndarray, at: np.ndarray, size: int = ANCHOR) -> np.ndarray:
     """The hashes of whole anchors, from those of the inner substrings that make them up."""
     joint = np.zeros(len(at), np.uint64)
-    for offset in range(0, ANCHOR, INNER):
+    for offset in range(0, size, INNER):
         joint = mix(joint * _BASE + small[at + offset])
     return joint
 
