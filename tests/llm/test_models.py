@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpora import frame, odd_rows, rng
 from tidelog.llm import jobs, lm
@@ -70,3 +71,12 @@ def test_an_untrained_model_still_scores(spark):
     docs = frame(spark, odd_rows(rng()))
     model, known = lm.fit(docs.limit(0))
     assert all(r.n_known == 0 and r.base_score == 0 for r in lm.score_texts(docs, model, known).collect())
+
+
+def test_weights_are_fitted_on_every_text(spark):
+    phrase = "one two three four five six seven eight"
+    few = frame(spark, [(k, phrase) for k in range(5)])
+    model, _ = lm.fit(few)
+    unnamed, _ = lm.fit(few.withColumn("doc_id", F.lit(None).cast("bigint")))
+    assert model.weights.max() > 0.5
+    assert unnamed.weights.tolist() == model.weights.tolist()

@@ -5,8 +5,8 @@ how large a count is, in steps that grow with it: an n-gram of level 5 is
 entered five times, with the steps 1 to 5. A reader probes step by step until
 one is missing. The filter's size is fixed, so it can be broadcast; the most
 frequent n-grams that fill it to half are entered. Interpolation weights by
-the frequency of the word before are fitted on a sample with its own counts
-taken out.
+the frequency of the word before are fitted on all texts, each n-gram's own
+occurrence taken out.
 
 The base score needs each word's exact count. The frequent words' counts are
 broadcast, in bounded number; the rest is joined.
@@ -28,7 +28,6 @@ from tidelog.session import cut_lineage
 
 FILTER_BYTES = 1 << 26
 FREQUENT_WORDS = 1 << 20
-SAMPLE_DOCUMENTS = 1000
 
 _PROBES = 2
 _BLOCKS = 1024
@@ -222,22 +221,20 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
 
 
 def _fit_weights(docs: DataFrame, shared: Broadcast[Counts]) -> np.ndarray:
-    """For each frequency of the word before, the weight of the pair that makes a sample of the texts likeliest."""
+    """For each frequency of the word before, the weight of the pair that makes the texts likeliest."""
 
     def ratios(batches):
-        seen = np.zeros((_FREQUENCY_BINS, _RATIO_BINS), np.int64)
+        seen = np.zeros(_FREQUENCY_BINS * _RATIO_BINS, np.int64)
         for batch in batches:
             for _, hashes, _ in tokens(batch.column("text")):
                 _, share, pair, before = shared.value.parts(hashes, own=1)
                 ratio = np.where(pair > 0, np.clip(np.log2(np.maximum(pair, 1e-12) / share) * 2 + 32, 1, _RATIO_BINS - 1), 0)
-                np.add.at(seen, (_bin(before), ratio.astype(np.int64)), 1)
+                seen += np.bincount(_bin(before) * _RATIO_BINS + ratio.astype(np.int64), minlength=len(seen))
         at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen.ravel()[at])], ["at", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["at", "n"])
 
-    sample = docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text")
     seen = np.zeros(_FREQUENCY_BINS * _RATIO_BINS)
-    for row in chosen.mapInArrow(ratios, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).collect():
+    for row in docs.select("text").mapInArrow(ratios, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).collect():
         seen[row.at] = row.n
     ratio = np.append(0, 2 ** ((np.arange(1, _RATIO_BINS) - 31.5) / 2))
     weights = np.linspace(0, 0.98, 99)
