@@ -6,10 +6,12 @@ stable hash of their ids, so that results on the others show its true accuracy.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import decontamination, fingerprints, language, licenses, line_dedup, lm, packing, quality, simhash
+from tidelog.llm import alignment, decontamination, fingerprints, language, licenses, line_dedup, lm, packing, quality, simhash
 from tidelog.llm.text import fold
 from tidelog.session import cut_lineage
 from tidelog.sources.tables import table
@@ -78,3 +80,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates that it belongs to."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer belong together in every document."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(table(spark, folder, "documents"), f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model")
