@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tidelog.llm import alignment, perfect_hash
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-FILES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
+FILES = f"{FOLDER}/byte_bpe_50k", f"{FOLDER}/piece_bpe_32k.model"
 
 # Texts made up for the test: odd white space, control strings, bytes beyond ASCII, and one that no token can give back.
 TEXTS = [
@@ -21,15 +21,22 @@ TEXTS = [
 ]
 
 
+def byte_of_character():
+    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves, the rest from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(rest)}
+
+
 def plain(texts):
-    first, second = Tokenizer.from_file(FILES[0]), sentencepiece.SentencePieceProcessor(model_file=FILES[1])
+    first, second = Tokenizer.from_file(f"{FILES[0]}.json"), sentencepiece.SentencePieceProcessor(model_file=FILES[1])
     first.encode_special_tokens = True
-    own, counts = [], Counter()
+    own, counts, byte_of = [], Counter(), byte_of_character()
     for text in texts:
         links, groups, n = [], [], (0, 0)
         if text:
             a, b = first.encode(" " + text, add_special_tokens=False).ids, second.encode(text)
-            a_bytes = [bytes(alignment._byte_level()[c] for c in first.id_to_token(k)) for k in a]
+            a_bytes = [bytes(byte_of[c] for c in first.id_to_token(k)) for k in a]
             b_bytes = [bytes([int(second.id_to_piece(k)[3:5], 16)]) if second.is_byte(k) else second.id_to_piece(k).replace("▁", " ").encode() for k in b]
             if b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
                 of_a, of_b = ([k for k, part in enumerate(parts) for _ in part] for parts in (a_bytes, b_bytes))

@@ -14,9 +14,9 @@ together, and a document is the sum of its words.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
-import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,11 +27,11 @@ import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidelog.llm import perfect_hash
 from tidelog.llm.text import mix
-from tidelog.session import cut_lineage
+from tidelog.llm.tokens import ids_of
+from tidelog.session import cut_lineage, new_work_dir
 
 #: Pairs of a part of the counts, on average. Tasks hold one part at a time.
 PART_PAIRS = 1 << 22
@@ -43,27 +43,26 @@ _STRETCH, _FAN_IN = 1 << 16, 32
 #: White space as byte-level tokenizers see it, and where a word begins: a carriage return may be joined to what stands before it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f"[{_SPACE}]+[^{_SPACE}]*(?:\r[{_SPACE}]*[^{_SPACE}]*)*")
+_ENDS_BLANK = re.compile(f"[{_SPACE}]\\Z")
 _LONG_TEXT = 1 << 20
+#: New words encoded as one text.
+_TOGETHER = 1000
 
 
-def _byte_level() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves, the rest from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(rest)}
+def first_tokens(vocabulary: str) -> list[bytes]:
+    """The bytes of each token of a byte-level vocabulary, by id."""
+    with open(f"{vocabulary}.tiktoken", "rb") as lines:
+        ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    return [ranks.get(k, b"") for k in range(max(ranks) + 1)]
 
 
 class Tokenizers:
-    """A byte-level tokenizer (its ``.json`` file) and a sentencepiece model, with every token's bytes."""
+    """A byte-level tokenizer (its files' path without suffix) and a sentencepiece model, with every token's bytes."""
 
     def __init__(self, first: str, second: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        self.first = Tokenizer.from_file(first)
-        self.first.encode_special_tokens = True
+        self.first = ids_of(first).plain
         self.second = sentencepiece.SentencePieceProcessor(model_file=second)
-        byte_of = _byte_level()
-        tokens = [self.first.id_to_token(k) for k in range(self.first.get_vocab_size())]
-        self.first_bytes = [bytes(map(byte_of.__getitem__, t)) if set(t) <= byte_of.keys() else t.encode() for t in tokens]
+        self.first_bytes = first_tokens(first)
         ids = range(self.second.get_piece_size())
         pieces = self.second.id_to_piece(list(ids))
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode() for k, p in zip(ids, pieces)]
@@ -72,12 +71,13 @@ class Tokenizers:
             raise ValueError("the second tokenizer joins what stands before white space to it")
         self.space = self.second.piece_to_id("▁")
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Both tokenizers' ids of each word with the white space before it."""
-        first = [e.ids for e in self.first.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
+        """Both tokenizers' ids of a text that begins with white space, or None where their bytes differ from the text's."""
+        first = np.frombuffer(self.first(text), np.uint32).tolist()
         # This tokenizer puts a space before a text: take one off, or else its token.
-        second = self.second.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
-        return first, [[self.space] if w == " " else ids if w[0] == " " else ids[1:] for w, ids in zip(words, second)]
+        second = [self.space] if text == " " else self.second.encode(text[1:]) if text[0] == " " else self.second.encode(text)[1:]
+        same = b"".join([self.first_bytes[k] for k in first]) == b"".join([self.second_bytes[k] for k in second]) == text.encode()
+        return (first, second) if same else None
 
 
 class _Numbers(dict):
@@ -132,21 +132,32 @@ class Aligner:
         if not words:
             return
         self.done += len(words)
-        first, second = self.tokenizers.encode(words)
-        same = np.ones(len(words), bool)
-        for ids, tokens in ((first, self.tokenizers.first_bytes), (second, self.tokenizers.second_bytes)):
-            same &= [b"".join([tokens[k] for k in own]) == word.encode() for own, word in zip(ids, words)]
-        kept = np.flatnonzero(same).tolist()
-        a = np.array([k for w in kept for k in first[w]], np.int64)
-        b = np.array([k for w in kept for k in second[w]], np.int64)
+        first, second, kept = [], [], []
+        for at in range(0, len(words), _TOGETHER):
+            block = words[at : at + _TOGETHER]
+            # Words that end with white space, as texts may, would be joined to the next.
+            apart = [block] if not any(_ENDS_BLANK.search(w) for w in block) else []
+            encoded = [self.tokenizers.encode("".join(b)) for b in apart]
+            if not apart or encoded[0] is None:
+                apart = [[w] for w in block]
+                encoded = [self.tokenizers.encode(w) for w in block]
+            for part, ids in zip(apart, encoded):
+                if ids:
+                    first += ids[0]
+                    second += ids[1]
+                kept += [ids is not None] * len(part)
+        kept = np.array(kept)
+        a, b = np.array(first, np.int64), np.array(second, np.int64)
         a_end, b_end = np.cumsum(self.first_size[a]), np.cumsum(self.second_size[b])
-        word_end = a_end[np.cumsum([len(first[w]) for w in kept], dtype=np.int64) - 1] if kept else a_end
+        word_end = np.cumsum(np.array([len(w.encode()) for w in words])[kept])
         # Each stretch between neighbouring ends belongs to one token of either side: a link.
-        cuts, common = np.union1d(a_end, b_end), np.intersect1d(a_end, b_end)
+        ends = np.sort(np.concatenate([a_end, b_end]), kind="stable")
+        again = ends[1:] == ends[:-1]
+        common, cuts = ends[1:][again], ends[np.concatenate([[True], ~again])] if len(ends) else ends
         pairs = (a[np.searchsorted(a_end, cuts)] << 32) | b[np.searchsorted(b_end, cuts)]
 
         totals = np.zeros((len(words), 5), np.int64)
-        totals[~same, 4] = 1
+        totals[~kept, 4] = 1
         for column, ends in enumerate((a_end, b_end, common, cuts)):
             totals[kept, column] = np.diff(np.searchsorted(ends, word_end, "right"), prepend=0)
         self.ends = np.concatenate([self.ends, len(self.pairs) + np.cumsum(totals[:, 3])])
@@ -194,17 +205,34 @@ def _part(pairs: np.ndarray, parts: int) -> np.ndarray:
     return (mix(pairs.astype(np.uint64)) >> np.uint64(32)).astype(np.int64) % parts
 
 
-def _distinct_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
+    """The distinct pairs of linked ids of each document, written to the shared work folder."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(Tokenizers(first, second))
         for batch in batches:
             if len(aligner.numbers) > CACHED_WORDS:
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(aligner.pairs))], ["pair"])
                 aligner.clear()
-            aligner.words(batch.column("text").to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(aligner.pairs))], ["pair"])
+            found = []
+            for words in map(np.unique, aligner.words(batch.column("text").to_pylist())):
+                whole = not aligner.totals[words, 4].any()
+                found.append(np.unique(aligner.pairs[aligner.pairs_of(words)]) if whole else np.zeros(0, np.int64))
+            ends = np.cumsum([0, *map(len, found)])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*found, np.zeros(0, np.int64)]))], ["pairs"])
+
+    path = new_work_dir(docs.sparkSession, "pairs")
+    docs.select("text").mapInArrow(link, "pairs array<long>").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _distinct(linked: DataFrame) -> DataFrame:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.union1d(found, batch.column("pairs").flatten().to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(found)], ["pair"])
 
-    return docs.select("text").mapInArrow(gather, "pair long").distinct()
+    return linked.mapInArrow(gather, "pair long").distinct()
 
 
 def _summed(vectors: DataFrame, tasks: int) -> DataFrame:
@@ -212,21 +240,19 @@ def _summed(vectors: DataFrame, tasks: int) -> DataFrame:
 
     def add(key: tuple, group: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in group["counts"])
-        return pa.table({"task": [key[1]], "stretch": [key[0]], "counts": [total.tobytes()]}, schema=pa.schema([("task", pa.int64()), ("stretch", pa.int64()), ("counts", pa.binary())]))
-
-    def add_group(key: tuple, group: pa.Table) -> pa.Table:
-        return add((key[0].as_py(), key[1].as_py()), group)
+        return pa.table({"task": [key[1].as_py()], "stretch": [key[0].as_py()], "counts": [total.tobytes()]})
 
     for _ in range(max(1, math.ceil(math.log(max(tasks, 2), _FAN_IN)))):
         grouped = vectors.groupBy("stretch", F.floor(F.col("task") / _FAN_IN).alias("above"))
-        vectors = grouped.applyInArrow(add_group, "task long, stretch long, counts binary")
+        vectors = grouped.applyInArrow(add, "task long, stretch long, counts binary")
     return vectors.select("stretch", "counts")
 
 
 def count_pairs(docs: DataFrame, first: str, second: str, part_pairs: int = PART_PAIRS) -> PairCounts:
     """For each pair of ids, how many documents link it."""
     context = docs.sparkSession.sparkContext
-    pairs = cut_lineage(_distinct_pairs(docs, first, second))
+    linked = _linked_pairs(docs, first, second)
+    pairs = cut_lineage(_distinct(linked))
     parts = max(1, -(-pairs.count() // part_pairs))
 
     def hash_part(key: tuple, group: pa.Table) -> pa.Table:
@@ -256,33 +282,22 @@ def count_pairs(docs: DataFrame, first: str, second: str, part_pairs: int = PART
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        aligner = Aligner(Tokenizers(first, second))
-        counts, places = np.zeros(begins[-1], np.int64), np.zeros(0, np.int64)
+        counts = np.zeros(begins[-1], np.int64)
         for batch in batches:
-            if len(aligner.numbers) > CACHED_WORDS:
-                aligner.clear()
-                places = np.zeros(0, np.int64)
-            documents = aligner.words(batch.column("text").to_pylist())
-            new = aligner.pairs[len(places) :]
-            part, place = _part(new, parts), np.zeros(len(new), np.int64)
+            found = batch.column("pairs").flatten().to_numpy()
+            part = _part(found, parts)
             for k, hashed in enumerate(shared.value):
-                own = np.flatnonzero(part == k)
-                place[own] = begins[k] + hashed.numbers(new[own])
-            places = np.concatenate([places, place])
-            for words in documents:
-                words = np.unique(words)
-                if not aligner.totals[words, 4].any():
-                    counts[np.unique(places[aligner.pairs_of(words)])] += 1
+                numbers = hashed.numbers(found[part == k])
+                counts[begins[k] : begins[k + 1]] += np.bincount(numbers, minlength=begins[k + 1] - begins[k])
         task = TaskContext.get().partitionId()
         for stretch in np.flatnonzero(counts.reshape(-1, _STRETCH).any(axis=1)):
             vector = counts[stretch * _STRETCH : (stretch + 1) * _STRETCH]
             yield pa.RecordBatch.from_pydict({"task": [task], "stretch": [stretch], "counts": [vector.tobytes()]})
 
-    texts = docs.select("text")
-    vectors = texts.mapInArrow(count, "task long, stretch long, counts binary")
-    summed = cut_lineage(_summed(vectors, texts.rdd.getNumPartitions()))
+    vectors = linked.mapInArrow(count, "task long, stretch long, counts binary")
+    summed = cut_lineage(_summed(vectors, linked.rdd.getNumPartitions()))
 
-    broadcasts, highest = [], np.zeros(Tokenizer.from_file(first).get_vocab_size(), np.int64)
+    broadcasts, highest = [], np.zeros(len(first_tokens(first)), np.int64)
     for k, (hashed, size) in enumerate(of_part):
         counted = np.zeros(begins[k + 1] - begins[k], np.int64)
         for row in summed.filter(F.col("stretch").between(int(begins[k]) // _STRETCH, int(begins[k + 1]) // _STRETCH - 1)).toLocalIterator():
@@ -298,8 +313,8 @@ def count_pairs(docs: DataFrame, first: str, second: str, part_pairs: int = PART
 def align_tokens(docs: DataFrame, first: str, second: str, part_pairs: int = PART_PAIRS) -> DataFrame:
     """Per document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256.
 
-    ``first`` is a byte-level tokenizer's file, ``second`` a sentencepiece
-    model. Both see the text behind a space, control tokens as plain text.
+    ``first`` is the path of a byte-level tokenizer's files without suffix,
+    ``second`` a sentencepiece model. Both see the text behind a space, control tokens as plain text.
     ``count_sum`` adds up, over all links, how many documents link their pair
     of ids; ``n_best`` counts the links whose pair is the commonest of its first
     id, ties included. The checksum is that of the groups' ids, such as

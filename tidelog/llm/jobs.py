@@ -85,4 +85,4 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece tokenizer belong together in every document."""
     vocabularies = os.environ["TOKENIZER_DIR"]
-    return alignment.align_tokens(table(spark, folder, "documents"), f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model")
+    return alignment.align_tokens(table(spark, folder, "documents"), f"{vocabularies}/byte_bpe_50k", f"{vocabularies}/piece_bpe_32k.model")
