@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm import perfect_hash
-from tidelog.llm.text import mix
+from tidelog.llm.text import mix, slices
 from tidelog.llm.tokens import ids_of
 from tidelog.session import cut_lineage, new_work_dir
 
 #: Pairs of a part of the counts, on average. Tasks hold one part at a time.
 PART_PAIRS = 1 << 22
 #: Words that a task keeps, at most; it then starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Places of a count vector that are summed together, and vectors summed at a time.
 _STRETCH, _FAN_IN = 1 << 16, 32
 
@@ -80,6 +80,13 @@ class Tokenizers:
         return (first, second) if same else None
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of batches, about a megabyte of text at a time, so that few words are new at once."""
+    for batch in batches:
+        for part in slices(batch.column("text")):
+            yield batch.slice(part.first, part.last - part.first)
+
+
 class _Numbers(dict):
     """Words numbered in the order in which they are first asked for."""
 
@@ -210,7 +217,7 @@ def _linked_pairs(docs: DataFrame, first: str, second: str) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(Tokenizers(first, second))
-        for batch in batches:
+        for batch in _parts(batches):
             if len(aligner.numbers) > CACHED_WORDS:
                 aligner.clear()
             found = []
@@ -328,7 +335,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, part_pairs: int = PAR
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(Tokenizers(first, second), with_groups=True)
         gains = np.zeros((0, 2), np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             if len(aligner.numbers) > CACHED_WORDS:
                 aligner.clear()
                 gains = gains[:0]
