@@ -21,7 +21,7 @@ from tidelog.functions.time import date_text_from_epoch, parse_day, utc_date_of,
 from tidelog.operators import admission, batches, health
 from tidelog.operators.reconcile import REPEATED, per_source_counts, reconcile
 from tidelog.plans import compaction, feed
-from tidelog.reports import activity, files, loggers
+from tidelog.reports import activity, characters, files, loggers, territory
 from tidelog.reports import feed as feed_reports
 from tidelog.schema import DEFAULT_SPEC, EVENT_COLUMNS, LINEAGE_COLUMNS
 from tidelog.session import new_work_dir
@@ -212,6 +212,29 @@ def compacted_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# --- characters and territory over time ------------------------------------------------
+
+
+def play_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each character's play sessions, rebuilt from logins and logouts of which some were lost."""
+    return characters.play_sessions(_reconciled(spark, folder))
+
+
+def character_combat_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Each character's kills, headshots, deaths and longest killing spree."""
+    return characters.combat_record(_reconciled(spark, folder))
+
+
+def character_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of each day's newcomers, how many were active on every later day."""
+    return characters.retention(tables.event_log(spark, folder), tables.compacted_history(spark, folder))
+
+
+def facility_control_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Which faction held each facility from when to when."""
+    return territory.control_spans(_reconciled(spark, folder))
+
+
 # --- logger audits ---------------------------------------------------------------------
 
 
