@@ -20,7 +20,7 @@ from tidelog.functions.envelope import filter_service_events, parse_envelopes
 from tidelog.functions.time import date_text_from_epoch, parse_day, utc_date_of, utc_hour_of
 from tidelog.operators import admission, batches, health
 from tidelog.operators.reconcile import REPEATED, per_source_counts, reconcile
-from tidelog.plans import compaction, feed
+from tidelog.plans import compaction, feed, merging
 from tidelog.reports import activity, characters, files, loggers, territory
 from tidelog.reports import feed as feed_reports
 from tidelog.schema import DEFAULT_SPEC, EVENT_COLUMNS, LINEAGE_COLUMNS
@@ -179,6 +179,20 @@ def compacted_parquet_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return files.partition_folders(spark, _written_all_days(spark, folder))
 
 
+def compaction_range_layout(spark: SparkSession, folder: str, day: str | dt.date) -> DataFrame:
+    """Compact ``day`` into files of bounded size and report the files of each partition."""
+    out = new_work_dir(spark, "compacted")
+    compaction.compact_day(tables.event_log(spark, folder), day, out, layout="balanced")
+    return files.file_ranges(spark, out)
+
+
+def log_hour_merge(spark: SparkSession, log_base: str) -> DataFrame:
+    """Merge a log's batch folders into one file per hour and run, and report the files of the new log."""
+    out = new_work_dir(spark, "merged-log")
+    merging.merge_hours(spark, log_base, out)
+    return files.hour_files(spark, out)
+
+
 # --- reports over reconciled events --------------------------------------------------
 
 

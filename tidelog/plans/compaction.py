@@ -11,6 +11,7 @@ rerun changes nothing; append mode only adds files and keeps whatever the table
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from tidelog.functions.time import parse_day
 from tidelog.operators.admission import ONE_DAY, admitted, day_rows
 from tidelog.operators.bounded import collect_bounded
+from tidelog.operators.layout import range_partitions, sort_within
 from tidelog.operators.reconcile import REPEATED, reconcile_by_day
 from tidelog.schema import DEFAULT_SPEC, EventSpec
+from tidelog.session import cut_lineage
 from tidelog.sources.logstore import AVRO, existing_paths, grace_paths, read_log
 
 COMPRESSION = "gzip"
@@ -121,6 +124,39 @@ def read_compacted(spark: SparkSession, path: str, spec: EventSpec = DEFAULT_SPE
     return spark.read.schema(schema).parquet(path)
 
 
+def balanced_files(rows: DataFrame, spec: EventSpec = DEFAULT_SPEC, share: float = 1 / 8, ranges: int = 64) -> DataFrame:
+    """Compacted rows, one task for each file to write, none with more than about ``share`` of all rows.
+
+    A dominant world's rows are cut along the sort order. Possible cuts come
+    from a sample, ``ranges`` of them; the rows between them are counted
+    exactly, and neighbouring stretches are joined while they fit into a file.
+    So files don't overlap, and there are at most about 1 / ``share`` more than
+    partitions. Rows of one character and second stay together.
+    """
+    spark, partition = rows.sparkSession, list(spec.compacted_partitions)
+    cut = cut_lineage(sort_within(range_partitions(rows, spec.sort_columns, ranges), spec.sort_columns).withColumn("_range", F.spark_partition_id()))
+    # At most one stretch for each range and one more for each partition.
+    stretches = cut.groupBy(*partition, "_range").count().collect()
+    most = math.ceil(share * sum(s["count"] for s in stretches))
+    placed, file, held, last = [], -1, 0, None
+    for s in sorted(stretches, key=lambda s: (s["_range"], *[(s[c] is not None, s[c] or 0) for c in partition])):
+        current = [s[c] for c in partition]
+        if current != last or held + s["count"] > most:
+            file, held, last = file + 1, 0, current
+        held += s["count"]
+        placed.append((*current, s["_range"], file))
+    if not placed:
+        return rows
+    fields = {f.name: f.dataType for f in rows.schema}
+    types = ", ".join(f"_{c} {fields[c].simpleString()}" for c in partition)
+    files = F.broadcast(spark.createDataFrame(placed, f"{types}, _of_range int, _file int"))
+    same = F.col("_range") == F.col("_of_range")
+    for c in partition:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    numbered = cut.join(files, same).select(*rows.columns, "_file")
+    return sort_within(numbered.repartitionById(file + 1, "_file"), spec.sort_columns).drop("_file")
+
+
 @dataclass
 class CompactionReport:
     """What a compaction run did: days written, and days skipped for missing data."""
@@ -143,13 +179,15 @@ def compact_day(
 
     Fails with :class:`MissingLogData` when the day or hour 00 of the next
     day has no log rows, since the day may not be finished, unless
-    ``accept_missing`` is set.
+    ``accept_missing`` is set. With ``layout="balanced"`` a large partition
+    spans several files of bounded size (see ``balanced_files``).
     """
     d = parse_day(day)
     has_day, has_grace = log_presence(log, [d])[d]
     if not (has_day and has_grace) and not accept_missing:
         raise MissingLogData(f"no log data for {d}" if not has_day else f"no log data for hour 00 after {d}")
-    write_compacted(compacted_days(log, [d], spec, layout=layout), out, mode, spec)
+    rows = balanced_files(compacted_days(log, [d], spec, layout=None), spec) if layout == "balanced" else compacted_days(log, [d], spec, layout=layout)
+    write_compacted(rows, out, mode, spec)
     return CompactionReport(days=[d], output=out)
 
 
