@@ -2,12 +2,12 @@
 
 import numpy as np
 
-DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, mask string, seed int, root bigint"
+DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, mask string, seed int, root bigint, _own string, _found string"
 
 
 def frame(spark, rows):
     """Documents from (doc_id, text) pairs, with extra columns whose names operators use inside."""
-    return spark.createDataFrame([(i, t, None, None, len(t or ""), "m", 1, 7) for i, t in rows], DOCS)
+    return spark.createDataFrame([(i, t, None, None, len(t or ""), "m", 1, 7, "o", "f") for i, t in rows], DOCS)
 
 
 def words(rng, n, vocabulary=400):

@@ -80,3 +80,29 @@ def test_weights_are_fitted_on_every_text(spark):
     unnamed, _ = lm.fit(few.withColumn("doc_id", F.lit(None).cast("bigint")))
     assert model.weights.max() > 0.5
     assert unnamed.weights.tolist() == model.weights.tolist()
+
+
+def test_a_text_scores_alike_behind_any_other():
+    import pyarrow as pa
+
+    from tidelog.llm.quality import term_counts
+    from tidelog.llm.text import slices
+
+    texts = ["Ends in a row of marks!!!", "", "Short.", "x", "1234 and so on", "Short."]
+    together = np.vstack([term_counts(part) for part in slices(pa.array(texts))])
+    alone = np.vstack([term_counts(part) for text in texts for part in slices(pa.array([text]))])
+    assert (together == alone).all()
+
+
+def test_phrases_equal_a_plain_parse():
+    from tidelog.llm.language import _steps, phrases, suffix_automaton
+
+    r = rng()
+    for _ in range(50):
+        sample, text = r.integers(0, 4, 60), r.integers(0, 6, 40)  # the sample lacks two of the letters
+        count, at = 0, 0
+        while at < len(text):
+            size = next(n for n in range(len(text) - at, -1, -1) if n == 0 or any((sample[k : k + n] == text[at : at + n]).all() for k in range(61 - n)))
+            count, at = count + 1, at + max(size, 1)
+        found = phrases(text.reshape(-1, 1).astype(np.int32), np.array([len(text)]), _steps(suffix_automaton(sample, 6)))
+        assert found.tolist() == [count]

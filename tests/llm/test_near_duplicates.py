@@ -77,7 +77,9 @@ def _without_repeats(rows, size=3):
     return out
 
 
-def test_repeated_passages_go_except_for_the_first(spark):
+@pytest.mark.parametrize("sampled", [line_dedup.SAMPLED, 200])  # with a threshold of 2, all repeated windows are taken as common
+def test_repeated_passages_go_except_for_the_first(spark, monkeypatch, sampled):
+    monkeypatch.setattr(line_dedup, "SAMPLED", sampled)
     r = rng()
     passage = "\n".join(f"shared line {k}" for k in range(5))
     rows = [(k, "\n".join([*(f"own {k} {n}" for n in r.integers(0, 3, 4)), passage, "", f"end {k}"][:: 1 if k % 3 else -1])) for k in range(30)]

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from itertools import combinations
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -85,7 +86,7 @@ def test_fingerprints_of_edited_texts(spark, monkeypatch):
 
 def test_benchmark_items_are_found_with_replaced_words(spark):
     r = rng()
-    items = [(k, words(r, 15, 10_000)) for k in range(8)] + [(8, None), (9, "too short"), (10, "")]
+    items = [(k, words(r, 15, 10_000)) for k in range(8)] + [(8, None), (9, "not there"), (10, "")]
     rows = odd_rows(r)
     for k, item in items[:8]:
         changed = item.split()
@@ -97,6 +98,18 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert decontamination.find_benchmark_items(frame(spark, rows), spark.createDataFrame([], "item_id bigint, text string")).count() == 0
 
 
+def test_items_of_any_length_are_found_with_any_fifth_of_their_words_replaced(spark):
+    items, rows = [], []
+    for n in range(1, 16):
+        item = [f"q{n}x{k}" for k in range(n)]
+        items.append((n, "«" + " ".join(item) + "?"))
+        for replaced in combinations(range(n), n // 5):
+            changed = ["other" if k in replaced else w for k, w in enumerate(item)]
+            rows.append((len(rows) * 20 + n, f"“{' '.join(['before'] * (len(rows) % 3) + changed)} after it"))
+    found = decontamination.find_benchmark_items(frame(spark, rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start) for r in found) == sorted((i, i % 20, i // 20 % 3) for i, _ in rows)
+
+
 def test_licences_are_found_reflowed_and_repeated(spark):
     grant = licenses.TEMPLATES["MIT grant"]
     commented = "\n".join(f" * {grant[k : k + 60]}" for k in range(0, len(grant), 60)).replace("without restriction", "with no limit")

@@ -13,32 +13,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Positions that each mask compares, five words each. Together they find 15 words with any 3 of them replaced.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+from tidelog.session import cut_lineage
+
+#: Positions that each mask compares: of five words in a row, any one may differ. An item in which a fifth of the words
+#: were replaced has five in a row with one of them at most, so it always shares a seed with the document.
+MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 SIMILARITY = 0.8
 #: Words of benchmark items whose seeds are broadcast at once; a larger benchmark is searched in several blocks.
 BLOCK_WORDS = 200_000
 
 
 def _words(text: str) -> Column:
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.split(F.regexp_replace(F.lower(text), r"\A[^\p{L}\p{N}]+", ""), r"[^\p{L}\p{N}]+")
+
+
+Masks = tuple[tuple[int, ...], ...]
 
 
-def _seeds(words: str, at: str) -> Column:
-    return F.array(*[F.xxhash64(F.lit(k), *[F.get(words, F.col(at) + p) for p in mask]) for k, mask in enumerate(MASKS)])
+def _seeds(words: str, at: str, masks: Masks) -> Column:
+    return F.array(*[F.xxhash64(F.lit(k), *[F.get(words, F.col(at) + p) for p in mask]) for k, mask in enumerate(masks)])
 
 
-def _positions(words: str) -> Column:
-    last = F.size(words) - len(MASKS[0])
+def _positions(words: str, masks: Masks) -> Column:
+    last = F.size(words) - len(masks[0])
     return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
 
 
-def _search(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+def _search(docs: DataFrame, items: DataFrame, similarity: float, masks: Masks) -> DataFrame:
     """(doc_id, item_id, start, matched, n_words) for each place where an item lies over a document well enough."""
-    own = items.select("item_id", "item_words", _positions("item_words").alias("item_at"))
-    seeds = own.select("item_id", "item_at", F.explode(_seeds("item_words", "item_at")).alias("seed")).distinct()
+    own = items.select("item_id", "item_words", _positions("item_words", masks).alias("item_at"))
+    seeds = own.select("item_id", "item_at", F.explode(_seeds("item_words", "item_at", masks)).alias("seed")).distinct()
     # The words stay in place until a seed is found: only such rows are carried on.
-    placed = docs.select("doc_id", "words", _positions("words").alias("at")).select("doc_id", "words", "at", F.explode(_seeds("words", "at")).alias("seed"))
+    placed = docs.select("doc_id", "words", _positions("words", masks).alias("at")).select("doc_id", "words", "at", F.explode(_seeds("words", "at", masks)).alias("seed"))
     hits = placed.join(F.broadcast(seeds), "seed").join(F.broadcast(items), "item_id")
     start = F.col("at") - F.col("item_at")
     over = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item_words"))
@@ -53,15 +59,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     """Per document and item found in it: doc_id, item_id, start (word number from 0), matched and n_words.
 
     The best place of each item is given, the first of equal ones. Letters'
-    case, marks and white space don't count. Items and documents of fewer than
-    five words, null texts too, match nothing. Repeated rows and rows without
-    an id give one result for each id.
+    case, marks and white space don't count. Items and documents without words,
+    null texts too, match nothing; items of fewer than five words only match
+    as they are. Repeated rows and rows without an id give one result for each id.
     """
-    worded = benchmark.select("item_id", F.array_remove(_words("text"), "").alias("item_words")).filter(F.size("item_words") >= len(MASKS[0]))
+    worded = cut_lineage(benchmark.select("item_id", F.array_remove(_words("text"), "").alias("item_words")).filter("size(item_words) > 0"))
     texts = docs.select("doc_id", _words("text").alias("words"))
     total = worded.agg(F.sum(F.size("item_words"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_WORDS))
+    size, whole = F.size("item_words"), len(MASKS[0])
     of_block = F.pmod(F.xxhash64("item_id", "item_words"), F.lit(blocks))
-    found = reduce(DataFrame.union, [_search(texts, worded.filter(of_block == k), similarity) for k in range(blocks)])
+    searches = [_search(texts, worded.filter((size >= whole) & (of_block == k)), similarity, MASKS) for k in range(blocks)]
+    for n in sorted(r.n for r in worded.filter(size < whole).select(size.alias("n")).distinct().collect()):
+        searches.append(_search(texts, worded.filter(size == n), similarity, (tuple(range(n)),)))
+    found = reduce(DataFrame.union, searches)
     best = F.max_by(F.struct("start", "matched", "n_words"), F.struct("matched", -F.col("start"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

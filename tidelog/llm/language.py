@@ -98,16 +98,16 @@ def suffix_automaton(symbols: np.ndarray, width: int) -> np.ndarray:
 def _steps(automaton: np.ndarray) -> np.ndarray:
     """The transitions as positions in one flat table; where there is none, the first state of the next phrase, inverted.
 
-    A symbol that the whole sample lacks leads back to the start.
+    A state before all others stands between phrases: any symbol begins one
+    there. One that the whole sample lacks is a phrase and leads back to it.
     """
-    width = automaton.shape[1]
-    fresh = np.maximum(automaton[0], 0)
-    return np.where(automaton < 0, ~(fresh * width), automaton * width).astype(np.int32).ravel()
+    table = np.vstack([np.full(automaton.shape[1], -1), np.where(automaton < 0, -1, automaton + 1)]) * automaton.shape[1]
+    return np.where(table < 0, ~np.maximum(table[1], 0), table).astype(np.int32).ravel()
 
 
 def phrases(blocks: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """How many phrases each block (a column, longest first) needs. A symbol that the automaton lacks is a phrase."""
-    state, count = np.zeros(blocks.shape[1], np.int32), np.ones(blocks.shape[1], np.int32)
+    state, count = np.zeros(blocks.shape[1], np.int32), np.zeros(blocks.shape[1], np.int32)
     longer = np.searchsorted(-lengths, -np.arange(len(blocks)), "left")
     for row, n in zip(blocks, longer):
         after = steps.take(state[:n] + row[:n])
@@ -139,9 +139,11 @@ def fit(docs: DataFrame, label: str = "lang", letters: int = SAMPLE_LETTERS, per
     sizes = known.groupBy("label").count()
     # A share of each language that surely holds enough rows is ranked, not all of them.
     share = order.cast("double") / 2.0**64 + 0.5 <= 4.0 * enough / F.col("count")
+    # Each text gives a stretch from a place that its id decides, not always its opening.
+    at = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), F.greatest(F.length("text") - 2 * per_document, F.lit(0)) + 1).cast("int") + 1
     first = F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id"))
     chosen = known.join(F.broadcast(sizes), "label").filter(share).withColumn("place", first).filter(F.col("place") <= enough)
-    sample = docs.select("doc_id", F.substring("text", 1, 2 * per_document).alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = docs.select("doc_id", F.substr("text", at, F.lit(2 * per_document)).alias("text")).join(F.broadcast(chosen), "doc_id")
     texts: dict[str, list[bytes]] = {}
     for row in sorted(sample.select("label", "place", "text").collect()):
         texts.setdefault(row.label, []).append(row.text.encode())

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tidelog.session import cut_lineage
 
 WINDOW_LINES = 3
+#: Documents that are sampled for common windows, and tasks that share each of these.
+SAMPLED = 5000
+COMMON_PARTS = 256
 
 #: Places behind a line end or a sentence's end. A single letter before the stop, as in initials, ends no sentence.
 _ENDS = (
@@ -65,11 +68,35 @@ def line_windows(texts: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
     return filled.select("_id", "_own", F.inline_outer(windows)).filter("h1 is not null")
 
 
-def kept_gaps(windows: DataFrame) -> DataFrame:
-    """Per document with a repeated window: the runs of lines to keep, as (start, length) arrays, and where the last run starts."""
+def common_windows(texts: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
+    """Windows that stand in about one of a hundred documents or more, by a sample: h1 and h2.
+
+    The sample decides only how the work is dealt out. It has about as many
+    documents at any size, which bounds the result.
+    """
+    share = min(1.0, SAMPLED / max(texts.count(), 1))
+    found = line_windows(texts.sample(share, seed=42), lines).groupBy("h1", "h2").count()
+    return cut_lineage(found.filter(F.col("count") >= SAMPLED // 100).select("h1", "h2"))
+
+
+def later_windows(texts: DataFrame, lines: int = WINDOW_LINES) -> DataFrame:
+    """Every window that also stands further ahead in the corpus.
+
+    Equal windows meet in one task, which ranks them. Those of a very common
+    one are first ranked in many tasks, and then the leaders among one another.
+    """
+    common = common_windows(texts, lines).withColumn("common", F.lit(True))
+    windows = line_windows(texts, lines).join(F.broadcast(common), ["h1", "h2"], "left")
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("_id", "_own"), F.lit(COMMON_PARTS)))
+    ranked = windows.withColumn("part", part).withColumn("nth", F.rank().over(Window.partitionBy("h1", "h2", "part").orderBy("_id", "_own", "first")))
+    kept = cut_lineage(ranked.filter((F.col("nth") > 1) | F.col("common")).drop("part"))
     place = F.struct("_id", "_own", "first")
-    repeated = cut_lineage(windows.groupBy("h1", "h2").agg(F.min(place).alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    later = windows.join(repeated, ["h1", "h2"]).filter(~place.eqNullSafe(F.col("original")))
+    leaders = kept.filter("common and nth = 1").groupBy("h1", "h2").agg(F.min(place).alias("original"))
+    return kept.join(F.broadcast(leaders), ["h1", "h2"], "left").filter((F.col("nth") > 1) | ~place.eqNullSafe(F.col("original")))
+
+
+def kept_gaps(later: DataFrame) -> DataFrame:
+    """Per document with a repeated window: the runs of lines to keep, as (start, length) arrays, and where the last run starts."""
     order = Window.partitionBy("_id", "_own").orderBy("first")
     # Windows advance together, so the one before covers up to its last line.
     start = F.coalesce(F.lag("last").over(order) + 1, F.lit(0))
@@ -88,7 +115,7 @@ def remove_repeated_lines(docs: DataFrame, lines: int = WINDOW_LINES) -> DataFra
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
     packed = packed.withColumn("_own", F.xxhash64("_text"))
-    gaps = kept_gaps(line_windows(packed, lines)).withColumnsRenamed({"_id": "_of", "_own": "_of_own"})
+    gaps = kept_gaps(later_windows(packed, lines)).withColumnsRenamed({"_id": "_of", "_own": "_of_own"})
     joined = packed.join(gaps, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_own") == F.col("_of_own")), "left")
     all_lines = joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), _lines()))
     size = F.size("_lines")

@@ -48,9 +48,11 @@ def term_counts(part: Slice) -> np.ndarray:
     size = np.diff(part.offsets)
     doc = np.repeat(np.arange(rows), size)
     kinds = _CLASSES[part.data]
-    code = kinds.copy()
+    code, within = kinds.copy(), np.arange(len(kinds)) - np.repeat(part.offsets[:-1], size)
     for back in (1, 2, 3):
-        code[back:] = code[back:] * np.uint32(0x01000193) + kinds[:-back]
+        earlier = np.zeros_like(kinds)  # nothing stands before a document's first character
+        earlier[back:] = np.where(within[back:] >= back, kinds[:-back], 0)
+        code = code * np.uint32(0x01000193) + earlier
     term = (code * np.uint32(0x9E3779B1)) >> np.uint32(22)
     counts = np.bincount(doc * _CLASS_TERMS + term, minlength=rows * _CLASS_TERMS).reshape(rows, _CLASS_TERMS)
 

@@ -129,6 +129,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     own = cut_lineage(docs.select("doc_id", text_hash.alias("text_hash"), fingerprint_udf(shingle_words)("text").alias("fingerprint")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
     kept = _grouped(own, max_bits).groupBy("root").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
-    found = docs.withColumn("_own", text_hash).join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("doc_id").alias("_of"), text_hash.alias("_own"))
+    found = packed.join(kept, F.col("_of").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
     nth = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_hash"))
-    return found.withColumn("_nth", nth).filter("_nth = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return found.withColumn("_nth", nth).filter("_nth = 1").select("_row.*")
