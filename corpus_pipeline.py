@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = decontamination.find_benchmark_items(docs, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    found = decontamination.find_benchmark_items(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
+    return docs.alias("docs").join(found.alias("found"), F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
