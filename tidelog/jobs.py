@@ -291,6 +291,11 @@ def event_kind_column_fill(spark: SparkSession, folder: str) -> DataFrame:
     return loggers.event_kind_column_fill(tables.event_log(spark, folder))
 
 
+def unseen_event_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events of each hour no logger caught, estimated from which loggers caught the others."""
+    return loggers.unseen_estimate(tables.event_log(spark, folder), tables.logger_runs(spark, folder))
+
+
 # --- feed decoding and batches -----------------------------------------------------------
 
 

@@ -192,3 +192,32 @@ def logger_run_summary(runs: DataFrame, log: DataFrame, messages: DataFrame) ->
             F.coalesce("batches_with_rows", F.lit(0)).cast("bigint").alias("batches_with_rows"),
         )
     )
+
+
+def unseen_estimate(log: DataFrame, runs: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per event hour: loggers, seen (distinct events) and unseen, the estimated number of events that no logger caught.
+
+    A logger is a host with all its runs; an unregistered run is one of its
+    own. The more of the events seen by two loggers only one of them caught,
+    the more both will have missed: the products of what each two loggers alone
+    caught, over the events that exactly two caught and one more. Each event is
+    reduced to the set of its loggers, so only counts by hour and set go on.
+    """
+    hosts = runs.select("log_source", "host").distinct()
+    logger = F.struct("host", F.when(F.col("host").isNull(), F.col("log_source")).alias("run")).alias("logger")
+    caught = late_event_admission(log, spec).join(hosts, "log_source", "left").select(*spec.columns, logger)
+    time = F.col(spec.time_column).cast("bigint")
+    sets = (
+        caught.groupBy(*spec.columns)
+        .agg(F.array_sort(F.collect_set("logger")).alias("loggers"))
+        .groupBy(F.timestamp_seconds(time - F.pmod(time, F.lit(3600))).alias("hour"), "loggers")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    events, alone = F.col("events"), F.when(F.size("loggers") == 1, F.col("events")).otherwise(0).cast("double")
+    hours = sets.groupBy("hour").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("loggers")))).cast("bigint").alias("loggers"),
+        F.sum(events).cast("bigint").alias("seen"),
+        ((F.sum(alone) * F.sum(alone) - F.sum(alone * alone)) / 2).alias("products"),
+        F.sum(F.when(F.size("loggers") == 2, events).otherwise(0)).alias("by_two"),
+    )
+    return hours.select("hour", "loggers", "seen", F.when(F.col("loggers") > 1, F.col("products") / (F.col("by_two") + 1)).alias("unseen"))
