@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tidelog.operators.batches import batch_calendar, feed_batch_assignment
+from tidelog.plans import feed
 
 T0 = dt.datetime(2026, 3, 3, 10, 0, 0)
 
@@ -66,3 +67,19 @@ def test_calendar_includes_empty_batches(spark):
         ("b", 3): (_ts(35), 0),
         ("b", 4): (_ts(45), 1),
     }
+
+
+def test_rows_carry_the_date_and_hour_of_their_batchs_end(spark):
+    # A made-up run that logs around midnight: its third batch ends with the day, its fourth in the next hour.
+    start = dt.datetime(2026, 3, 3, 23, 59, 30)
+    runs = spark.createDataFrame([("n", "h", start, None, 10)], "log_source string, host string, started_at timestamp, stopped_at timestamp, batch_seconds int")
+    event = '{"type":"serviceMessage","service":"event","payload":{"world_id":"1"}}'
+    times = [start + dt.timedelta(seconds=s) for s in (5, 19.999999, 20, 30)]
+    messages = spark.createDataFrame([(k, "n", t, event) for k, t in enumerate(times)], "message_id long, log_source string, received_at timestamp, value string")
+    rows = feed.log_rows(feed.batched_envelopes(messages, runs), keep_ids=True).collect()
+    assert {r.message_id: (r.log_date.isoformat(), r.log_hour, r.log_source, r.log_batch_id) for r in rows} == {
+        0: ("2026-03-03", 23, "n", 1),
+        1: ("2026-03-03", 23, "n", 2),
+        2: ("2026-03-04", 0, "n", 3),
+        3: ("2026-03-04", 0, "n", 4),
+    }

@@ -22,6 +22,8 @@ MESSAGES = [
     (13, '{"type":"serviceMessage","service":"event","payload":"x"}'),
     (14, "null"),
     (15, "[]"),
+    (17, f"[1,{SERVICE}]"),
+    (18, f"[null,{SERVICE}]"),
     (16, '{"type":"ServiceMessage","service":"event","payload":{"world_id":"1"}}'),
 ]
 
@@ -33,7 +35,7 @@ def _envelopes(spark):
 def test_logged_rows_per_message(spark):
     kept = filter_service_events(_envelopes(spark)).groupBy("message_id").count().collect()
     counts = {r.message_id: r["count"] for r in kept}
-    assert counts == {1: 1, 2: 1, 3: 2, 4: 1, 12: 1, 13: 1}
+    assert counts == {1: 1, 2: 1, 3: 2, 4: 1, 12: 1, 13: 1, 18: 1}
 
 
 def test_unquoted_numbers_and_unknown_keys_give_the_same_row(spark):

@@ -48,8 +48,9 @@ def parse_envelopes(
     """One row per envelope of each message, with its 0-based ``position``.
 
     Every input column except ``value_col`` is carried along. Messages that
-    are not JSON, are a JSON scalar or null, or an empty array, give no row;
-    non-object array elements are skipped. With ``spread_input`` a scan with
+    are not JSON, are a JSON scalar or null, or an empty array, give no row.
+    Nor does an array with an element that is neither an object nor null: such
+    a message is damaged, and none of it is taken. With ``spread_input`` a scan with
     fewer splits than cores is spread over the cores before parsing.
     """
     from tidelog.operators.layout import spread
