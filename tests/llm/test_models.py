@@ -67,6 +67,47 @@ def test_counts_and_base_score_are_exact(spark, monkeypatch):
     assert lm.score_texts(docs.limit(0), model, known).count() == 0
 
 
+def test_scores_equal_a_plain_model_with_all_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "BLOCK_TEXT", 2000)
+    monkeypatch.setattr(lm, "PART_BYTES", 20_000)
+    monkeypatch.setattr(lm, "ROOM", 200)  # so wide a filter takes next to nothing for seen that isn't
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 20)
+    r = rng()
+    texts = [" ".join(f"w{int(w)}" for w in r.zipf(1.3, int(r.integers(0, 60))) % 5000) for _ in range(300)]
+    docs = frame(spark, list(enumerate(texts)))
+    model, known = lm.fit(docs.where("doc_id < 200"))
+    assert len(model.filter) > 2
+
+    def rounded(n):
+        at = np.searchsorted(lm.LEVELS, n, "right")
+        return (lm.LEVELS[at - 1] + lm.LEVELS[at] - 1) / 2 if n else 0
+
+    words, pairs = Counter(), Counter()
+    for text in texts[:200]:
+        words.update(_tokens(text))
+        pairs.update(zip([None, *_tokens(text)], _tokens(text)))
+    size = words.total() + 0.5 * (len(words) + 1)
+    for row in lm.score_texts(docs, model, known).collect():
+        want = 0
+        for before, word in zip([None, *_tokens(texts[row.doc_id])], _tokens(texts[row.doc_id])):
+            context = rounded(words[before])
+            weight = model.weights[int(math.log2(context + 1))]
+            likely = (1 - weight) * (rounded(words[word]) + 0.5) / size + weight * min(rounded(pairs[before, word]), context) / max(context, 1)
+            want += math.log10(likely)
+        assert row.score == pytest.approx(want, rel=1e-9)
+
+
+def test_a_filter_half_full_reads_no_count_too_low(spark):
+    texts = [f"a{k} b{k} c{k % 100}" for k in range(5000)]
+    model, _ = lm.fit(frame(spark, list(enumerate(texts))))
+    import pyarrow as pa
+
+    seen, _ = next(lm.tokens(pa.array(texts)))
+    new, _ = next(lm.tokens(pa.array([text.replace("b", "d") for text in texts])))
+    assert (model.frequency(lm.pairs(seen)) >= 1).all()
+    assert 0.02 < np.mean(model.frequency(new[1::4]) > 0) < 0.1
+
+
 def test_an_untrained_model_still_scores(spark):
     docs = frame(spark, odd_rows(rng()))
     model, known = lm.fit(docs.limit(0))

@@ -1,12 +1,16 @@
 """Scoring texts with an n-gram language model held in a log-frequency Bloom filter.
 
-Training counts words and word pairs over the whole corpus. The filter stores
-how large a count is, in steps that grow with it: an n-gram of level 5 is
-entered five times, with the steps 1 to 5. A reader probes step by step until
-one is missing. The filter's size is fixed, so it can be broadcast; the most
-frequent n-grams that fill it to half are entered. Interpolation weights by
-the frequency of the word before are fitted on all texts, each n-gram's own
-occurrence taken out.
+Training counts every word and word pair of the corpus. The filter stores how
+large a count is, in steps that grow with it: an n-gram of level 5 is entered
+five times, with the steps 1 to 5. A reader probes step by step until one is
+missing, so a count is never read too low, and too high for about one n-gram
+in sixteen.
+
+The filter grows with the corpus. It is cut into parts of bounded size by
+n-gram hash. Each part is broadcast by itself, and tasks load one at a time, so
+memory doesn't grow; loading them takes longer with every part. Interpolation
+weights by the frequency of the word before are fitted on all texts, each
+n-gram's own occurrence taken out.
 
 The base score needs each word's exact count. The frequent words' counts are
 broadcast, in bounded number; the rest is joined.
@@ -15,31 +19,38 @@ broadcast, in bounded number; the rest is joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.text import mix, slices, word_hashes, words
 from tidelog.session import cut_lineage
 
-FILTER_BYTES = 1 << 26
+#: Bytes of a part of the filter, about.
+PART_BYTES = 1 << 26
+#: Bytes of text whose n-grams a task sums up and enters in a block of the filter.
+BLOCK_TEXT = 1 << 24
+#: Bits of the filter for each one that is set: half of them stay unset.
+ROOM = 1 / np.log(2)
 FREQUENT_WORDS = 1 << 20
 
-_PROBES = 2
-_BLOCKS = 1024
-_BLOCK_BITS = FILTER_BYTES * 8 // _BLOCKS
+_PROBES = 4
+_TOKENS_AT_ONCE = 1 << 21
 _END = np.uint64(0x1B873593CC9E2D51)  # stands behind each text's last word, and so before the next text's first
 #: The least count of each level: exact up to 8, then growing by about a fifth.
 LEVELS = np.unique(np.concatenate([np.arange(1, 9), np.round(8 * 1.2 ** np.arange(1, 150))]))
+#: What a level stands for: the middle of the counts it covers.
+_MIDDLE = np.concatenate([[0], (LEVELS + np.append(LEVELS[1:], LEVELS[-1] * 1.2) - 1) / 2])
 _RATIO_BINS, _FREQUENCY_BINS = 96, 48
 
 
-def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each slice: its first row, all tokens' hashes, and where each text's end token stands."""
+def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All tokens' hashes, and where each text's end token stands, for some million tokens at a time. Words have odd hashes."""
+    held, waiting = [], 0
     for part in slices(texts):
         found = words(part)
         counts = np.diff(found.first)
@@ -47,35 +58,37 @@ def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         hashes = np.full(len(found.starts) + len(counts), _END, np.uint64)
         inside = np.ones(len(hashes), bool)
         inside[ends] = False
-        hashes[inside] = word_hashes(found)
-        yield part.first, hashes, ends
+        hashes[inside] = word_hashes(found) | np.uint64(1)
+        held.append((hashes, ends + waiting))
+        waiting += len(hashes)
+        if waiting > _TOKENS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, waiting = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 def pairs(hashes: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before it."""
+    """An even hash of each token with the one before it."""
     before = np.concatenate([[_END], hashes[:-1]])
-    return mix(before * np.uint64(3) + hashes)
+    return mix(before * np.uint64(3) + hashes) & ~np.uint64(1)
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """(size, ngram, n): words and pairs by hash with their counts; tasks sum up what a few million tokens repeat."""
+    """(ngram, n): words and pairs by hash. Each task sums up what a few million tokens repeat; the sums remain to be added."""
 
     def count(batches):
         held, waiting = [], 0
 
         def summed():
-            for size in (1, 2):
-                keys, n = np.unique(np.concatenate([h[size - 1] for h in held]), return_counts=True)
-                for at in range(0, len(keys), 1 << 16):
-                    part = slice(at, at + (1 << 16))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys[part]), size, np.int8)), pa.array(keys[part].view(np.int64)), pa.array(n[part])],
-                        ["size", "ngram", "n"],
-                    )
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            for at in range(0, len(keys), 1 << 16):
+                part = slice(at, at + (1 << 16))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(n[part])], ["ngram", "n"])
 
         for batch in batches:
-            for _, hashes, _ in tokens(batch.column("text")):
-                held.append((hashes, pairs(hashes)))
+            for hashes, _ in tokens(batch.column("text")):
+                held += [hashes, pairs(hashes)]
                 waiting += len(hashes)
                 if waiting > 3_000_000:
                     yield from summed()
@@ -83,115 +96,147 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         if held:
             yield from summed()
 
-    counted = docs.select("text").mapInArrow(count, "size tinyint, ngram bigint, n bigint")
-    # Most pairs are rare, so nothing is gained by summing once more before the exchange.
-    return counted.repartition("size", "ngram").groupBy("size", "ngram").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "ngram bigint, n bigint")
+
+
+def _block(ngrams: np.ndarray, blocks: int) -> np.ndarray:
+    return (ngrams.view(np.int64) >> 1) % blocks
+
+
+def _bit(spread: np.ndarray, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    """The bit of an n-gram's probe in a block of ``size`` bits; ``spread`` is its hash mixed once more."""
+    low, high = spread & np.uint64(0xFFFFFFFF), spread >> np.uint64(32) | np.uint64(1)
+    return ((low + high * np.uint64(probe)) & np.uint64(0xFFFFFFFF)) * size >> np.uint64(32)
+
+
+def _enter(counted: DataFrame, blocks: int) -> DataFrame:
+    """Add up the counts of each block: (ngram, n) for every word, and (block, its size in bits, its bits) once."""
+    room = ROOM
+
+    def enter(batches):
+        held = [(b.column("ngram").to_numpy(), b.column("n").to_numpy()) for b in batches]
+        if not held:
+            return
+        keys, counts = map(np.concatenate, zip(*held))
+        del held
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys[first], np.add.reduceat(counts, first)
+        level = np.searchsorted(LEVELS, counts, "right")
+        size = int(level.sum() * _PROBES * room) + 64
+        bits = np.zeros(size, bool)
+        spread = mix(keys.view(np.uint64))
+        for step in range(level.max()):
+            spread, level = spread[level > step], level[level > step]
+            for probe in range(step * _PROBES, (step + 1) * _PROBES):
+                bits[_bit(spread, probe, np.uint64(size))] = True
+        word = np.flatnonzero(keys & 1)
+        for at in range(0, len(word), 1 << 16):
+            part = word[at : at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[part]), pa.array(counts[part]), pa.nulls(len(part), pa.binary())], ["ngram", "n", "bits"])
+        block, packed = TaskContext.get().partitionId(), np.packbits(bits, bitorder="little").tobytes()
+        yield pa.RecordBatch.from_pylist([{"ngram": block, "n": size, "bits": packed}])
+
+    block = F.pmod(F.shiftright("ngram", 1), F.lit(blocks)).cast("int")
+    return counted.repartitionById(blocks, block).mapInArrow(enter, "ngram bigint, n bigint, bits binary")
 
 
 @dataclass
-class Counts:
-    """The filter, and the frequent words' exact counts."""
+class Part:
+    """Some consecutive blocks of the filter: where each begins, in bits, and how many it has."""
 
+    first: int
+    starts: np.ndarray
+    sizes: np.ndarray
     bits: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
 
-    def frequency(self, hashes: np.ndarray) -> np.ndarray:
-        """Each n-gram's count as the filter has it: the middle of its level, 0 if it is missing."""
-        level, left = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+    @staticmethod
+    def of(rows: list) -> Part:
+        """From rows of (block, size, bits). A block without n-grams has one bit, which is unset."""
+        first = rows[0].ngram
+        starts, sizes = np.zeros(rows[-1].ngram - first + 1, np.uint64), np.ones(rows[-1].ngram - first + 1, np.uint64)
+        at = 1
+        for row in rows:
+            starts[row.ngram - first], sizes[row.ngram - first] = at * 8, row.n
+            at += len(row.bits)
+        return Part(first, starts, sizes, np.frombuffer(b"\0" + b"".join(row.bits for row in rows), np.uint8))
+
+    def levels(self, ngrams: np.ndarray, block: np.ndarray) -> np.ndarray:
+        level, left, spread = np.zeros(len(ngrams), np.uint8), np.arange(len(ngrams)), mix(ngrams)
+        starts, sizes = self.starts[block - self.first], self.sizes[block - self.first]
         for step in range(len(LEVELS)):
-            left = left[self._has(hashes[left], step)]
+            for probe in range(step * _PROBES, (step + 1) * _PROBES):
+                bit = starts + _bit(spread, probe, sizes)
+                found = (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                left, spread, starts, sizes = left[found], spread[found], starts[found], sizes[found]
             if not len(left):
                 break
             level[left] = step + 1
-        return _MIDDLE[level]
+        return level
 
-    def _has(self, hashes: np.ndarray, step: int) -> np.ndarray:
-        found = np.ones(len(hashes), bool)
-        for block, bit in _places(hashes, step):
-            at = block * _BLOCK_BITS + bit
-            found &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-        return found
 
-    def exact(self, hashes: np.ndarray) -> np.ndarray:
-        """The frequent words' counts, -1 for other words."""
-        at = np.minimum(np.searchsorted(self.words, hashes), max(len(self.words) - 1, 0))
-        return np.where(self.words[at] == hashes, self.counts[at], -1) if len(self.words) else np.full(len(hashes), -1)
-
-    def base(self, count: np.ndarray) -> np.ndarray:
-        return (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+@dataclass
+class Frequent:
+    """The frequent words' exact counts, in order of their hashes."""
 
-    def parts(self, hashes: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: exact count or -1, its share of all tokens, its share behind the token before, and that one's frequency.
+    words: np.ndarray
+    counts: np.ndarray
 
-        ``own`` is taken off every count, to judge a text by the others.
-        """
-        exact = self.exact(hashes)
-        count = exact.astype(np.float64)
-        rare = exact < 0
-        count[rare] = self.frequency(hashes[rare])
-        end = self.exact(np.array([_END]))[0]
-        before = np.maximum(np.concatenate([[max(end, 1)], count[:-1]]) - own, 0)
-        pair = np.minimum(np.maximum(self.frequency(pairs(hashes)) - own, 0), before)
-        return exact, self.base(np.maximum(count - own, 0)), pair / np.maximum(before, 1), before
+    def exact(self, hashes: np.ndarray) -> np.ndarray:
+        """The frequent words' counts, -1 for other words."""
+        if not len(self.words):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, self.counts[at], -1)
 
 
 @dataclass
 class Model:
-    """The counts as tasks see them, and the weights of the pair by frequency of the word before."""
+    """The filter's parts and the frequent words as tasks see them, and the weights of the pair by frequency of the word before."""
 
-    counts: Broadcast[Counts]
-    weights: np.ndarray
+    filter: list[Broadcast[Part]]
+    blocks: int
+    frequent: Broadcast[Frequent]
     total: int
     distinct: int
+    weights: np.ndarray
 
+    def frequency(self, ngrams: np.ndarray) -> np.ndarray:
+        """Each n-gram's count as the filter has it: the middle of its level, 0 if it is missing."""
+        level, block = np.zeros(len(ngrams), np.uint8), _block(ngrams, self.blocks)
+        for shared in self.filter:
+            part = shared.value
+            mine = np.flatnonzero((block >= part.first) & (block < part.first + len(part.sizes)))
+            level[mine] = part.levels(ngrams[mine], block[mine])
+            if getattr(shared, "_path", None):
+                del shared._value  # or the worker would keep every part; it loads this one again from its disk
+        return _MIDDLE[level]
 
-#: What a level stands for: the middle of the counts it covers.
-_MIDDLE = np.concatenate([[0], (LEVELS + np.append(LEVELS[1:], LEVELS[-1] * 1.2) - 1) / 2])
+    def base(self, count: np.ndarray) -> np.ndarray:
+        return (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
 
+    def shares(self, hashes: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: exact count or -1, its share of all tokens, its share behind the token before, and that one's frequency.
 
-def _places(hashes: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block and bit of each probe. An n-gram's bits are all in one block, so that blocks can be built apart."""
-    block = (hashes >> np.uint64(54)).astype(np.int64)
-    spread = mix(hashes + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
-    for probe in range(_PROBES):
-        yield block, (spread >> np.uint64(32 * probe) & np.uint64(_BLOCK_BITS - 1)).astype(np.int64)
+        The shares come from counts rounded to the filter's levels, for frequent words too.
+        ``own`` is taken off every count, to judge a text by the others.
+        """
+        exact = self.frequent.value.exact(hashes)
+        rare = np.flatnonzero(exact < 0)
+        read = self.frequency(np.concatenate([pairs(hashes), hashes[rare]]))
+        pair, count = read[: len(hashes)], _MIDDLE[np.searchsorted(LEVELS, exact, "right")]
+        count[rare] = read[len(hashes) :]
+        end = _MIDDLE[np.searchsorted(LEVELS, self.frequent.value.exact(np.array([_END])), "right")]
+        before = np.maximum(np.concatenate([np.maximum(end, 1), count[:-1]]) - own, 0)
+        pair = np.minimum(np.maximum(pair - own, 0), before)
+        return exact, self.base(np.maximum(count - own, 0)), pair / np.maximum(before, 1), before
 
 
 def _bin(frequency: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(frequency + 1).astype(np.int64), _FREQUENCY_BINS - 1)
 
 
-def _build_filter(counts: DataFrame) -> np.ndarray:
-    """Enter the most frequent n-grams, as many whole levels as leave half of the bits unset."""
-    level = F.array_size(F.filter(F.array(*map(F.lit, LEVELS.astype(int).tolist())), lambda least: least <= F.col("n")))
-    leveled = counts.select("ngram", level.alias("level"))
-    room, least = FILTER_BYTES * 8 * np.log(2) / _PROBES, len(LEVELS) + 1
-    for row in leveled.groupBy("level").count().orderBy(F.desc("level")).collect():
-        room -= row["count"] * row.level
-        if room < 0:
-            break
-        least = row.level
-
-    def build(table: pa.Table) -> pa.Table:
-        hashes, levels = table["ngram"].to_numpy().view(np.uint64), table["level"].to_numpy()
-        bits = np.zeros(_BLOCK_BITS, bool)
-        for step in range(levels.max()):
-            for _, bit in _places(hashes[levels > step], step):
-                bits[bit] = True
-        block = int(hashes[0] >> np.uint64(54))
-        return pa.table({"block": pa.array([block], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    block = F.shiftrightunsigned("ngram", 54)
-    blocks = leveled.filter(F.col("level") >= least).groupBy(block).applyInArrow(build, "block int, bits binary")
-    filled = np.zeros((_BLOCKS, _BLOCK_BITS // 8), np.uint8)
-    for row in cut_lineage(blocks).toLocalIterator():
-        filled[row.block] = np.frombuffer(row.bits, np.uint8)
-    return filled.ravel()
-
-
 def _frequent(counts: DataFrame, most: int) -> DataFrame:
     """The words from the least count on that at most ``most`` words reach."""
     magnitude = F.floor(F.log2("n") * 8)
@@ -204,30 +249,40 @@ def _frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.filter(F.col("n") >= least) if least else counts.limit(0)
 
 
-def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Train on every row of ``docs``; returns the model and a table of all words' exact counts (word, n).
+def _share_filter(entered: DataFrame) -> list[Broadcast[Part]]:
+    """Broadcast the filter part by part; the driver holds one at a time."""
+    context, shared, held = entered.sparkSession.sparkContext, [], []
+    for row in entered.filter("bits is not null").toLocalIterator():
+        if held and sum(len(r.bits) for r in held) + len(row.bits) > PART_BYTES:
+            shared.append(context.broadcast(Part.of(held)))
+            held = []
+        held.append(row)
+    return [*shared, context.broadcast(Part.of(held))] if held else shared
 
-    Pairs that occur once tell nothing about other texts and aren't entered.
-    """
-    counts = cut_lineage(count_ngrams(docs).filter("size = 1 or n > 1"))
-    known = counts.filter("size = 1").select(F.col("ngram").alias("word"), "n")
+
+def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """Train on every row of ``docs``; returns the model and a table of all words' exact counts (word, n)."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = 1 + size // BLOCK_TEXT
+    entered = cut_lineage(_enter(count_ngrams(docs), blocks))
+    known = entered.filter("bits is null").select(F.col("ngram").alias("word"), "n")
     total = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     frequent = _frequent(known, FREQUENT_WORDS).toArrow()
     keys = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    held = Counts(_build_filter(counts), keys[order], frequent["n"].to_numpy()[order], total.total, total.distinct)
-    shared = docs.sparkSession.sparkContext.broadcast(held)
-    return Model(shared, _fit_weights(docs, shared), total.total, total.distinct), known
+    held = docs.sparkSession.sparkContext.broadcast(Frequent(keys[order], frequent["n"].to_numpy()[order]))
+    model = Model(_share_filter(entered), blocks, held, total.total, total.distinct, np.zeros(_FREQUENCY_BINS))
+    return replace(model, weights=_fit_weights(docs, model)), known
 
 
-def _fit_weights(docs: DataFrame, shared: Broadcast[Counts]) -> np.ndarray:
+def _fit_weights(docs: DataFrame, model: Model) -> np.ndarray:
     """For each frequency of the word before, the weight of the pair that makes the texts likeliest."""
 
     def ratios(batches):
         seen = np.zeros(_FREQUENCY_BINS * _RATIO_BINS, np.int64)
         for batch in batches:
-            for _, hashes, _ in tokens(batch.column("text")):
-                _, share, pair, before = shared.value.parts(hashes, own=1)
+            for hashes, _ in tokens(batch.column("text")):
+                _, share, pair, before = model.shares(hashes, own=1)
                 ratio = np.where(pair > 0, np.clip(np.log2(np.maximum(pair, 1e-12) / share) * 2 + 32, 1, _RATIO_BINS - 1), 0)
                 seen += np.bincount(_bin(before) * _RATIO_BINS + ratio.astype(np.int64), minlength=len(seen))
         at = np.flatnonzero(seen)
@@ -248,18 +303,16 @@ def score_texts(docs: DataFrame, model: Model, known: DataFrame) -> DataFrame:
     Null texts are empty: one end token. Each row gets a result, repeated rows
     and null ids too. With nothing to train on, every probability is 1.
     """
-    shared, weights = model.counts, model.weights
 
     @F.arrow_udf("struct<n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>>")
     def score(texts: pa.Array) -> pa.Array:
-        held = shared.value
         columns, rare = [], [pa.array([], pa.list_(pa.int64()))]
-        for _, hashes, ends in tokens(texts):
+        for hashes, ends in tokens(texts):
             begin = np.append(0, ends[:-1] + 1)
-            exact, share, pair, before = held.parts(hashes)
-            weight = weights[_bin(before)]
+            exact, share, pair, before = model.shares(hashes)
+            weight = model.weights[_bin(before)]
             likely = np.log10((1 - weight) * share + weight * pair)
-            base = np.where(exact < 0, 0, np.log10(held.base(np.maximum(exact, 0))))
+            base = np.where(exact < 0, 0, np.log10(model.base(np.maximum(exact, 0))))
             add = lambda x: np.add.reduceat(x, begin)
             columns.append((ends - begin + 1, add((exact >= 0).astype(np.int64)), add(base), add(likely)))
             bounds = np.append(0, np.cumsum(add((exact < 0).astype(np.int64))))
