@@ -31,7 +31,7 @@ from tidelog.llm.text import mix, slices, word_hashes, words
 from tidelog.session import cut_lineage
 
 #: Bytes of a part of the filter, about.
-PART_BYTES = 1 << 26
+PART_BYTES = 1 << 25
 #: Bytes of text whose n-grams a task sums up and enters in a block of the filter.
 BLOCK_TEXT = 1 << 24
 #: Bits of the filter for each one that is set: half of them stay unset.
@@ -39,7 +39,8 @@ ROOM = 1 / np.log(2)
 FREQUENT_WORDS = 1 << 20
 
 _PROBES = 4
-_TOKENS_AT_ONCE = 1 << 21
+_TOKENS_AT_ONCE = 1 << 20  # for each part that is loaded
+_PROBED_AT_ONCE = 1 << 17
 _END = np.uint64(0x1B873593CC9E2D51)  # stands behind each text's last word, and so before the next text's first
 #: The least count of each level: exact up to 8, then growing by about a fifth.
 LEVELS = np.unique(np.concatenate([np.arange(1, 9), np.round(8 * 1.2 ** np.arange(1, 150))]))
@@ -49,7 +50,7 @@ _RATIO_BINS, _FREQUENCY_BINS = 96, 48
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All tokens' hashes, and where each text's end token stands, for some million tokens at a time. Words have odd hashes."""
+    """All tokens' hashes, and where each text's end token stands, for about a million tokens at a time. Words have odd hashes."""
     held, waiting = [], 0
     for part in slices(texts):
         found = words(part)
@@ -208,9 +209,11 @@ class Model:
         for shared in self.filter:
             part = shared.value
             mine = np.flatnonzero((block >= part.first) & (block < part.first + len(part.sizes)))
-            level[mine] = part.levels(ngrams[mine], block[mine])
+            for at in range(0, len(mine), _PROBED_AT_ONCE):
+                some = mine[at : at + _PROBED_AT_ONCE]
+                level[some] = part.levels(ngrams[some], block[some])
             if getattr(shared, "_path", None):
-                del shared._value  # or the worker would keep every part; it loads this one again from its disk
+                del part, shared._value  # or the worker would keep every part; it loads this one again from its disk
         return _MIDDLE[level]
 
     def base(self, count: np.ndarray) -> np.ndarray:
