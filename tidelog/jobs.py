@@ -393,12 +393,26 @@ def world_silence_spans(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest -------------------------------------------------------------------------------
 
 
+def run_replay_ingest(spark: SparkSession, folder: str) -> str:
+    """Write the log of the recorded feed in one batch job, in the same folders as the streaming ingest; returns the log folder.
+
+    A batch without events has a folder with an empty file, up to the batch that ends its run.
+    """
+    msgs, runs, worlds = _feed(spark, folder)
+    work = new_work_dir(spark, "replay")
+    base = f"{work}/log"
+    replayed = feed.replay_ingest(msgs, runs, worlds)
+    logstore.write_log(replayed.log, base)
+    batch = ["log_source", "log_batch_id"]
+    written = logstore.read_log(spark, base).select(*batch).distinct()
+    silent = health.until_trip(replayed.health.select(*batch, "batch_time"), replayed.trips).join(written, batch, "left_anti")
+    logstore.write_empty_batches(silent, base, f"{work}/empty")
+    return base
+
+
 def ingest_feed_replay_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The typed log rebuilt from the recorded feed in one batch job, written as log folders."""
-    msgs, runs, worlds = _feed(spark, folder)
-    base = new_work_dir(spark, "log")
-    logstore.write_log(feed.replay_ingest(msgs, runs, worlds).log, base)
-    return logstore.read_log(spark, base).select(*LOG_COLUMNS)
+    return logstore.read_log(spark, run_replay_ingest(spark, folder)).select(*LOG_COLUMNS)
 
 
 def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
