@@ -121,6 +121,21 @@ def test_licences_are_found_reflowed_and_repeated(spark):
     assert place == grant.rstrip(".")
 
 
+def test_every_license_is_found_reflowed_and_edited(spark):
+    names, rows = list(licenses.TEMPLATES), []
+    for k, text in enumerate(licenses.TEMPLATES.values()):
+        words = text.split()
+        if len(words) > 12:
+            words[len(words) // 2] = "changed"
+        lines = [" ".join(words[at : at + 7]) for at in range(0, len(words), 7)]
+        rows.append((k, "Some code\n# " + "\n# ".join(lines) + "\nmore code"))
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(frame(spark, rows)).collect()}
+    assert {(k, name) for k, name in enumerate(names)} <= found
+    # The notices of the GNU licenses differ in a word or two; each is only taken for itself.
+    gnu = {"GPL notice", "LGPL notice", "AGPL notice"}
+    assert {(k, name) for k, name in found if name in gnu} == {(names.index(name), name) for name in gnu}
+
+
 def test_alignment_recurses_between_anchors():
     text, template = "a x b b c d e".split(), "a b b c e".split()
     assert licenses.align(text, template) == [(0, 0), (2, 1), (3, 2), (4, 3), (6, 4)]

@@ -46,6 +46,36 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
         "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ),
+    "LGPL notice": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    ),
+    "AGPL notice": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "MPL-2.0 notice": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "ISC grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies."
+    ),
+    "BSL-1.0 notice": (
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+        "https://www.boost.org/LICENSE_1_0.txt)"
+    ),
+    "Zlib grant": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following restrictions:"
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any "
+        "means."
+    ),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "All rights reserved": "All rights reserved.",
@@ -123,7 +153,9 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cov
 
     Letters' case, marks and white space don't count. Null texts and those
     without a license give no row; repeated rows and rows without an id each
-    give their own.
+    give their own. Of licenses found from the same word to the same word, the
+    one with most words there is taken, then the one found more completely.
+    Others that overlap each give a row.
     """
     known = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
     row = pa.struct([("license", pa.string()), ("first_char", pa.int64()), ("end_char", pa.int64()), ("coverage", pa.float64())])
@@ -134,14 +166,19 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cov
         for text in texts.to_pylist():
             low = (text or "").lower()
             words = _WORD.findall(low)
-            own, here, spans = set(words), [], None
+            own, here = set(words), {}
             for name, template in known.items():
                 if sum(word in own for word in template) < coverage * len(template):
                     continue  # too few of its words anywhere
                 for first, end, share in occurrences(words, template, coverage):
-                    spans = spans or [m.span() for m in _WORD.finditer(low)]
-                    here.append({"license": name, "first_char": spans[first][0], "end_char": spans[end - 1][1], "coverage": share})
-            found.append(here)
+                    here[first, end] = max(here.get((first, end), (0, 0, "")), (round(share * len(template)), share, name))
+            spans = [m.span() for m in _WORD.finditer(low)] if here else []
+            found.append(
+                [
+                    {"license": name, "first_char": spans[first][0], "end_char": spans[end - 1][1], "coverage": share}
+                    for (first, end), (_, share, name) in here.items()
+                ]
+            )
         return pa.array(found, pa.list_(row))
 
     return docs.select("doc_id", F.explode(scan("text")).alias("found")).select("doc_id", "found.*")
