@@ -17,12 +17,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelog.functions.time import date_from_epoch
 from tidelog.operators.layout import cluster_partitions, range_partitions, sort_within
 from tidelog.schema import DEFAULT_SPEC, EventSpec
 
 REPEATED = "_repeated"
+# Log rows that one task groups by event value: a distinct one takes up to three kilobytes of its memory.
+TASK_ROWS = 100_000
+
+
+def by_value(rows: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
+    """Log rows ready to be grouped by event value in bounded memory, however large the log is.
+
+    Hardly any two rows of a task's input are equal, so grouping them before a
+    shuffle would keep nearly all of them in memory. The rows of a large log
+    are therefore dealt out by value to as many tasks as they need, which serve
+    every later grouping by value too. A log that its tasks can hold stays as it is.
+    """
+    tasks = -(-rows.count() // TASK_ROWS)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    # Grouping takes -0.0 for 0.0 and so would shuffle again if fractions had a part in this.
+    return rows.repartition(tasks, *[c for c, t in spec.fields if not isinstance(t, T.FractionalType)])
 
 
 def per_source_counts(rows: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.time import date_from_epoch, epoch_day
 from tidelog.operators.admission import admitted, late_event_admission
-from tidelog.operators.reconcile import REPEATED
+from tidelog.operators.reconcile import REPEATED, by_value
 from tidelog.schema import DEFAULT_SPEC, EventSpec
 from tidelog.session import cut_lineage
 
@@ -82,7 +82,7 @@ def suspect_replayed_batches(log: DataFrame, spec: EventSpec = DEFAULT_SPEC) ->
     grouping then meets both sides, so no join on nullable event columns is
     needed and the counts are computed once.
     """
-    counts = log.groupBy(*spec.columns, "log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = by_value(log, spec).groupBy(*spec.columns, "log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("_n"))
     zero = F.lit(0).cast("bigint")
     roles = F.array(
         F.struct(F.col("log_batch_id").alias("k"), F.col("_n").alias("cur"), zero.alias("prev")),
