@@ -66,7 +66,7 @@ def late_arrival_profile(log: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> Data
 def grace_rule_losses(log: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct events none of whose copies any daily compaction admits, with their copy count."""
     return (
-        log.where(F.col(spec.time_column).isNotNull())
+        by_value(log.where(F.col(spec.time_column).isNotNull()), spec)
         .groupBy(*spec.columns)
         .agg(F.count(F.lit(1)).alias("copies"), F.max(admitted(spec)).alias("_kept"))
         .where(~F.col("_kept"))
