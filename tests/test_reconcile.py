@@ -5,7 +5,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from frames import assert_same, spark_rows
+from tidelog.operators import reconcile as grouping
 from tidelog.operators.reconcile import reconcile, reconcile_by_day
+from tidelog.reports import loggers
 from tidelog.schema import DEFAULT_SPEC, EVENT_COLUMNS
 
 NAN = float("nan")
@@ -91,3 +94,18 @@ def test_by_day_layout_keeps_groups_and_sorts_each_task(spark):
         owners.setdefault((r.world_id, r.date), set()).add(r.p)
     assert all(len(p) == 1 for p in owners.values())
     assert len(parts) == len(items)
+
+
+def test_large_logs_are_grouped_by_tasks_of_bounded_size(spark, monkeypatch):
+    n = F.col("id")
+    made = {"character_id": n % 5000, "timestamp": 1772496000 + n % 50, "faction_nc": F.when(n % 3 == 0, -0.0).otherwise(0.0)}
+    events = [made.get(c, F.lit(None)).cast(t).alias(c) for c, t in DEFAULT_SPEC.fields]
+    batch = [F.lit("2026-03-03").cast("date").alias("log_date"), F.lit(1).alias("log_hour"), F.concat(F.lit("run"), n % 2).alias("log_source"), (n % 7).alias("log_batch_id")]
+    log = spark.range(20_000).select(*events, *batch)
+    jobs = (reconcile, loggers.suspect_replayed_batches, loggers.grace_rule_losses, loggers.within_source_repeats, loggers.logger_pair_overlap)
+    small = [spark_rows(job(log)) for job in jobs]
+    monkeypatch.setattr(grouping, "TASK_ROWS", 2000)
+    plan = reconcile(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+    for job, rows in zip(jobs, small):
+        assert_same(spark_rows(job(log)), rows, job.__name__)

@@ -9,8 +9,8 @@ largest count any single run saw:
 
 The key is all event columns. Spark's grouping treats nulls as equal, all
 NaNs as equal and -0.0 as 0.0, which is exactly the equality wanted here.
-Both aggregations keep Spark's map-side partial aggregation, so a hot value
-(one event copied many times) collapses before any shuffle.
+In a small log a hot value (one event copied many times) collapses before any
+shuffle. A large log is first dealt out by event value (see ``by_value``).
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def by_value(rows: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
 def per_source_counts(rows: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per (event value, log_source) with the number of equal rows in that run."""
     keys = [*spec.columns, "log_source"]
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(REPEATED))
+    return by_value(rows, spec).groupBy(*keys).agg(F.count(F.lit(1)).alias(REPEATED))
 
 
 def max_across_sources(
