@@ -107,7 +107,7 @@ def logger_pair_overlap(log: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataF
     values sharing a set are counted together, and pairs are formed only
     from those few (day, run set) groups, never per value.
     """
-    rows = late_event_admission(log, spec).withColumn("date", date_from_epoch(F.col(spec.time_column)))
+    rows = by_value(late_event_admission(log, spec), spec).withColumn("date", date_from_epoch(F.col(spec.time_column)))
     per_value = (
         rows.select("date", *spec.columns, "log_source").distinct()
         .groupBy("date", *spec.columns)
