@@ -27,7 +27,7 @@ def logger_coverage(log: DataFrame, reconciled: DataFrame, spec: EventSpec = DEF
 
 def within_source_repeats(log: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """Per run: values logged more than once, extra copies, and extra copies within one batch."""
-    rows = late_event_admission(log, spec)
+    rows = by_value(late_event_admission(log, spec), spec)
     per_batch = rows.groupBy(*spec.columns, "log_source", "log_batch_id").agg(F.count(F.lit(1)).alias("_n"))
     per_value = per_batch.groupBy(*spec.columns, "log_source").agg(
         F.sum("_n").alias("_copies"), F.sum(F.col("_n") - 1).alias("_same_batch")
