@@ -10,6 +10,7 @@ from tidelog.operators import reconcile as grouping
 from tidelog.operators.reconcile import reconcile, reconcile_by_day
 from tidelog.reports import loggers
 from tidelog.schema import DEFAULT_SPEC, EVENT_COLUMNS
+from tidelog.session import cut_lineage
 
 NAN = float("nan")
 
@@ -101,7 +102,7 @@ def test_large_logs_are_grouped_by_tasks_of_bounded_size(spark, monkeypatch):
     made = {"character_id": n % 5000, "timestamp": 1772496000 + n % 50, "faction_nc": F.when(n % 3 == 0, -0.0).otherwise(0.0)}
     events = [made.get(c, F.lit(None)).cast(t).alias(c) for c, t in DEFAULT_SPEC.fields]
     batch = [F.lit("2026-03-03").cast("date").alias("log_date"), F.lit(1).alias("log_hour"), F.concat(F.lit("run"), n % 2).alias("log_source"), (n % 7).alias("log_batch_id")]
-    log = spark.range(20_000).select(*events, *batch)
+    log = cut_lineage(spark.range(20_000).select(*events, *batch))
     jobs = (reconcile, loggers.suspect_replayed_batches, loggers.grace_rule_losses, loggers.within_source_repeats, loggers.logger_pair_overlap)
     small = [spark_rows(job(log)) for job in jobs]
     monkeypatch.setattr(grouping, "TASK_ROWS", 2000)
