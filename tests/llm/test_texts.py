@@ -110,6 +110,13 @@ def test_items_of_any_length_are_found_with_any_fifth_of_their_words_replaced(sp
     assert sorted((r.doc_id, r.item_id, r.start) for r in found) == sorted((i, i % 20, i // 20 % 3) for i, _ in rows)
 
 
+def test_memory_does_not_grow_with_the_square_of_a_text_that_repeats_an_item(spark):
+    item = "the quick brown fox jumps over a lazy dog while seven wizards mix potions near old stone bridges"
+    docs, items = [(1, f"first {f'{item} ' * 500}"), (2, f"{'before ' * 200}{item}")], [(1, item)]
+    found = decontamination.find_benchmark_items(frame(spark, docs), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.matched) for r in found) == [(1, 1, 18), (2, 200, 18)]
+
+
 def test_licences_are_found_reflowed_and_repeated(spark):
     grant = licenses.TEMPLATES["MIT grant"]
     commented = "\n".join(f" * {grant[k : k + 60]}" for k in range(0, len(grant), 60)).replace("without restriction", "with no limit")

@@ -21,6 +21,8 @@ MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 SIMILARITY = 0.8
 #: Words of benchmark items whose seeds are broadcast at once; a larger benchmark is searched in several blocks.
 BLOCK_WORDS = 200_000
+#: Positions of a document that are searched at once, more if an item is longer.
+PIECE_WORDS = 64
 
 
 def _words(text: str) -> Column:
@@ -39,19 +41,40 @@ def _positions(words: str, masks: Masks) -> Column:
     return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
 
 
+def _pieces(docs: DataFrame, longest: int) -> DataFrame:
+    """(doc_id, begin, first, words): documents in pieces, each with its own positions, from ``begin`` on, and the words around them.
+
+    A piece holds ``longest`` words before and behind its positions; ``first`` is the number of its first word.
+    What is found in a piece waits in memory together, so this mustn't grow with the document.
+    """
+    step = max(longest, PIECE_WORDS)
+
+    def piece(begin: Column) -> Column:
+        first = F.greatest(begin - longest, F.lit(0))
+        return F.struct(begin.alias("begin"), first.alias("first"), F.slice("words", first + 1, step + 2 * longest).alias("words"))
+
+    begins = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1, F.lit(step)))
+    return docs.select("doc_id", F.inline(F.transform(begins, piece)))
+
+
 def _search(docs: DataFrame, items: DataFrame, similarity: float, masks: Masks) -> DataFrame:
     """(doc_id, item_id, start, matched, n_words) for each place where an item lies over a document well enough."""
-    own = items.select("item_id", "item_words", _positions("item_words", masks).alias("item_at"))
-    seeds = own.select("item_id", "item_at", F.explode(_seeds("item_words", "item_at", masks)).alias("seed")).distinct()
-    # The words stay in place until a seed is found: only such rows are carried on.
-    placed = docs.select("doc_id", "words", _positions("words", masks).alias("at")).select("doc_id", "words", "at", F.explode(_seeds("words", "at", masks)).alias("seed"))
-    hits = placed.join(F.broadcast(seeds), "seed").join(F.broadcast(items), "item_id")
+    items = items.withColumn("n_words", F.size("item_words"))
+    longest = items.agg(F.max("n_words")).first()[0] or 0
+    own = items.select("item_id", "n_words", "item_words", _positions("item_words", masks).alias("item_at"))
+    seeds = own.select("item_id", "n_words", "item_at", F.explode(_seeds("item_words", "item_at", masks)).alias("seed")).distinct()
+    # Positions count from the piece's first word here.
+    begin, last = F.col("begin") - F.col("first"), F.size("words") - len(masks[0])
+    last = F.least(last, begin + max(longest, PIECE_WORDS) - 1)
+    placed = _pieces(docs, longest).select("doc_id", "first", "words", F.explode(F.when(last >= begin, F.sequence(begin, last))).alias("at"))
+    placed = placed.select("doc_id", "first", "words", "at", F.explode(_seeds("words", "at", masks)).alias("seed"))
+    # Only the words under the item are carried on.
     start = F.col("at") - F.col("item_at")
-    over = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item_words"))
-    laid = hits.select("doc_id", "item_id", "item_words", start.alias("start"), over.alias("over"))
+    over = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("n_words"))
+    laid = placed.join(F.broadcast(seeds), "seed").select("doc_id", "item_id", "n_words", (F.col("first") + start).alias("start"), over.alias("over"))
     shift = F.greatest(-F.col("start"), F.lit(0))
     equal = F.filter("item_words", lambda word, k: F.get("over", k - shift) == word)
-    matched = laid.select("doc_id", "item_id", "start", F.size(equal).alias("matched"), F.size("item_words").alias("n_words"))
+    matched = laid.join(F.broadcast(items), ["item_id", "n_words"]).select("doc_id", "item_id", "start", F.size(equal).alias("matched"), "n_words")
     return matched.filter(F.col("matched") >= similarity * F.col("n_words"))
 
 
