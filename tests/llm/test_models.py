@@ -4,6 +4,7 @@ import math
 import os
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -147,3 +148,13 @@ def test_phrases_equal_a_plain_parse():
             count, at = count + 1, at + max(size, 1)
         found = phrases(text.reshape(-1, 1).astype(np.int32), np.array([len(text)]), _steps(suffix_automaton(sample, 6)))
         assert found.tolist() == [count]
+
+
+def test_repeated_ngrams_are_looked_up_once(monkeypatch):
+    looked_up, levels = [], lm.Part.levels
+    monkeypatch.setattr(lm.Part, "levels", lambda part, ngrams, block: looked_up.extend(ngrams) or levels(part, ngrams, block))
+    bits = np.full(8, 255, np.uint8)  # every n-gram has every level
+    part = lm.Part(0, np.zeros(1, np.uint64), np.full(1, 64, np.uint64), bits)
+    model = lm.Model([SimpleNamespace(value=part)], 1, None, 1, 1, np.zeros(1))
+    assert (model.frequency(np.array([7, 9, 7, 7], np.uint64)) == lm._MIDDLE[-1]).all()
+    assert sorted(looked_up) == [7, 9]

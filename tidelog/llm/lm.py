@@ -204,7 +204,8 @@ class Model:
     weights: np.ndarray
 
     def frequency(self, ngrams: np.ndarray) -> np.ndarray:
-        """Each n-gram's count as the filter has it: the middle of its level, 0 if it is missing."""
+        """Each n-gram's count as the filter has it: the middle of its level, 0 if it is missing. Repeated ones are looked up once."""
+        ngrams, place = np.unique(ngrams, return_inverse=True)
         level, block = np.zeros(len(ngrams), np.uint8), _block(ngrams, self.blocks)
         for shared in self.filter:
             part = shared.value
@@ -214,7 +215,7 @@ class Model:
                 level[some] = part.levels(ngrams[some], block[some])
             if getattr(shared, "_path", None):
                 del part, shared._value  # or the worker would keep every part; it loads this one again from its disk
-        return _MIDDLE[level]
+        return _MIDDLE[level[place]]
 
     def base(self, count: np.ndarray) -> np.ndarray:
         return (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
